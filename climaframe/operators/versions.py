@@ -40,4 +40,4 @@ def latest_versions(df: DataFrame, keys: Sequence[str] = ("iso_code", "year"),
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     rows = df.where(not_null).distinct()
     newest = rows.groupBy(*keys).agg(F.max(version_col).alias(version_col))
-    return rows.join(newest, on=[*keys, version_col], how="left_semi")
+    return rows.join(newest, on=[*keys, version_col], how="left_semi").select(*df.columns)

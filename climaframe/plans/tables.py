@@ -15,10 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe import schema as S
-from climaframe.functions import cut, typed_null
+from climaframe.functions import cut, sparse_json, typed_null
 from climaframe.operators.dedupe import first_per_key
 from climaframe.operators.reshape import unpivot_columns, unpivot_families
-from climaframe.sources.panels import current_co2, current_energy, current_rows, read_input
+from climaframe.sources.panels import (
+    current_co2,
+    current_energy,
+    current_rows,
+    ingest_co2_panel,
+    ingest_energy_panel,
+    read_input,
+)
 
 # ---------------------------------------------------------------------------
 # Dimensions
@@ -171,11 +178,38 @@ def unpivot_pollutant_columns(co2_cur: DataFrame) -> DataFrame:
     return unpivot_columns(co2_cur, ["iso_code", "year"], POLLUTANT_MEASURE_COLUMNS, "measure", "value")
 
 
+def sparse_records(activity: DataFrame) -> DataFrame:
+    """Each energy fact with a JSON record of only its non-null measures."""
+    return activity.select("iso_code", "fonte_energia_id", "ano",
+                           sparse_json("producao", "geracao", "consumo").alias("record"))
+
+
+def table_head(table: DataFrame, key: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a table by its primary key (a top-k, not a full sort)."""
+    return table.orderBy(*key).limit(n)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over an input folder
 # ---------------------------------------------------------------------------
 
 
+def co2_panel_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_co2_panel(read_input(spark, data_dir, "co2_panel"))
+
+
+def energy_panel_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_energy_panel(read_input(spark, data_dir, "energy_panel"))
+
+
+def sparse_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sparse_records(build_energy_activity_job(spark, data_dir))
+
+
+def table_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_head(build_countries_job(spark, data_dir), ["iso_code"])
+
+
 def build_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_regions(read_input(spark, data_dir, "region_map"))
 
@@ -343,3 +377,14 @@ UNPIVOT_SQL = f"""WITH {CURRENT_PANELS_CTE}
 SELECT iso_code, year, measure, value FROM (
   SELECT iso_code, year, {", ".join(POLLUTANT_MEASURE_COLUMNS)} FROM co2_cur)
 UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join(POLLUTANT_MEASURE_COLUMNS)}))"""
+
+_INGEST_MEASURES = ",\n  ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in S.CO2_MEASURES)
+
+CO2_PANEL_INGEST_SQL = f"""
+SELECT country, iso_code, year,
+  {_INGEST_MEASURES},
+  released_at
+FROM co2_panel"""
+
+TABLE_HEAD_SQL = f"WITH {COUNTRIES_CTE} SELECT iso_code, regiao_code, nome FROM countries ORDER BY iso_code LIMIT 10"

@@ -44,16 +44,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     It is registered with the SparkContext so ``DataFrame.checkpoint()`` writes
-    there.  A missing setting is an error: a machine-local fallback would not
-    survive the loss of an executor on a cluster.
+    there; a folder already registered with ``setCheckpointDir`` is used when
+    the setting is absent.  Having neither is an error: a machine-local fallback would
+    not survive the loss of an executor on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir")
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    root = root.rstrip("/")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if root:
+        root = root.rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

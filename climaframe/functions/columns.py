@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,3 +42,17 @@ def sparse_json(*cols: str) -> Column:
     ``to_json`` omits null struct fields, which is exactly the sparse record.
     """
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+
+def literal_table(spark: SparkSession, schema: T.StructType, rows) -> DataFrame:
+    """A small constant table built from literals on the JVM side.
+
+    Unlike ``createDataFrame`` of Python rows, no Python worker is involved and
+    the optimizer folds it into a local relation that joins can broadcast.
+    """
+    rows = list(rows)
+    if not rows:
+        return spark.range(0).select(*[typed_null(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

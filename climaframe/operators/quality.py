@@ -11,6 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from climaframe.functions import literal_table
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
@@ -39,7 +42,7 @@ def orphan_keys(child: DataFrame, child_cols: Sequence[str], parent: DataFrame,
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, nulls) for each listed column, from one scan."""
     if not columns:
-        return df.sparkSession.createDataFrame([], "column_name string, nulls bigint")
+        return literal_table(df.sparkSession, T.StructType.fromDDL("column_name string, nulls bigint"), [])
     wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     return wide.unpivot([], list(columns), "column_name", "nulls")
 
@@ -50,8 +53,8 @@ def overlong_counts(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     Length is counted in characters, not bytes.
     """
     if not limits:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, max_length int, violations bigint")
+        return literal_table(df.sparkSession, T.StructType.fromDDL(
+            "column_name string, max_length int, violations bigint"), [])
     wide = df.agg(*[F.count_if(F.length(F.col(c)) > n).alias(c) for c, n in limits.items()])
     long = wide.unpivot([], list(limits), "column_name", "violations")
     limit_map = F.create_map(*[x for c, n in limits.items() for x in (F.lit(c), F.lit(n))])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe import schema as S
-from climaframe.functions import cut, sparse_json, typed_null
+from climaframe.functions import cut, literal_table, sparse_json, typed_null
 from climaframe.operators.dedupe import first_per_key
 from climaframe.operators.reshape import unpivot_columns, unpivot_families
 from climaframe.sources.panels import (
@@ -40,7 +40,7 @@ def build_regions(region_map: DataFrame) -> DataFrame:
              .where(F.col("region_code").isNotNull() & F.col("region_name").isNotNull())
              .select(cut("region_code", 4).alias("regiao_code"), cut("region_name", 50).alias("nome")))
     regions = pairs.groupBy("regiao_code").agg(F.min("nome").alias("nome"))
-    default = spark.createDataFrame([S.DEFAULT_REGION], "regiao_code string, nome string")
+    default = literal_table(spark, S.TABLES["regiao"].spark_schema, [S.DEFAULT_REGION])
     return regions.unionByName(default.join(regions, "regiao_code", "left_anti"))
 
 
@@ -79,17 +79,17 @@ def build_countries(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataF
 def build_lookups(spark: SparkSession) -> dict[str, DataFrame]:
     """The four fixed dimensions: gas types, gases, pollutant and energy sources."""
     return {
-        "tipo_gases": spark.createDataFrame(list(S.GAS_TYPES), S.TABLES["tipo_gases"].spark_schema),
-        "gases": spark.createDataFrame(list(S.GASES), S.TABLES["gases"].spark_schema),
-        "fontes_poluente": spark.createDataFrame(
-            [(i, n) for i, n, _, _ in S.POLLUTANT_SOURCES], S.TABLES["fontes_poluente"].spark_schema),
-        "fontes_energia": spark.createDataFrame(
-            [(i, n) for i, n, _, _ in S.ENERGY_SOURCES], S.TABLES["fontes_energia"].spark_schema),
+        "tipo_gases": literal_table(spark, S.TABLES["tipo_gases"].spark_schema, S.GAS_TYPES),
+        "gases": literal_table(spark, S.TABLES["gases"].spark_schema, S.GASES),
+        "fontes_poluente": literal_table(spark, S.TABLES["fontes_poluente"].spark_schema,
+                                         [(i, n) for i, n, _, _ in S.POLLUTANT_SOURCES]),
+        "fontes_energia": literal_table(spark, S.TABLES["fontes_energia"].spark_schema,
+                                        [(i, n) for i, n, _, _ in S.ENERGY_SOURCES]),
     }
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], S.TABLES[name].spark_schema)
+    return literal_table(spark, S.TABLES[name].spark_schema, [])
 
 
 # ---------------------------------------------------------------------------

@@ -17,8 +17,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climaframe import schema as S
+from climaframe.functions import literal_table
 from climaframe.plans import documents as DOC
 from climaframe.plans import reports as R
 from climaframe.plans.validation import build_warehouse_tables, constraint_report
@@ -35,6 +37,11 @@ from climaframe.sources.panels import current_co2, current_energy, read_input
 
 log = logging.getLogger(__name__)
 
+
+def _schema(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
+
+
 REFRESH_SCHEMA = "table_name string, rows bigint, violations bigint, written boolean"
 EXPORT_SCHEMA = "report string, rows bigint, ok boolean"
 
@@ -96,7 +103,7 @@ def refresh_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map: Dat
         for name in S.LOAD_ORDER:
             write_table(staged[name], warehouse_dir, name)
     summary = [(name, rows[name], violations.get(name, 0), clean) for name in S.LOAD_ORDER]
-    return spark.createDataFrame(summary, REFRESH_SCHEMA)
+    return literal_table(spark, _schema(REFRESH_SCHEMA), summary)
 
 
 def default_location(spark: SparkSession, name: str) -> str:
@@ -129,7 +136,7 @@ def export_reports(spark: SparkSession, reports: dict[str, ReportFn], out_dir: s
         except Exception:
             log.exception("report %s failed; continuing with the rest", name)
             results.append((name, None, False))
-    return spark.createDataFrame(results, EXPORT_SCHEMA)
+    return literal_table(spark, _schema(EXPORT_SCHEMA), results)
 
 
 def warehouse_reports(w: R.Warehouse) -> dict[str, ReportFn]:

@@ -45,7 +45,11 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """
     from climaframe.sources.panels import select_declared
 
-    text = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    # With an empty null marker Spark's reader would also turn a quoted empty
+    # string ("") into null; a marker that never occurs keeps "" as text while an
+    # empty field still reads as null.
+    text = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000")
+            .option("inferSchema", "false").csv(path))
     return select_declared(text, schema)
 
 

@@ -15,18 +15,23 @@ The current panel, and aggregates over it, are read from the store.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from climaframe.functions import nan_as_null
+from climaframe.functions import literal_table, nan_as_null
 from climaframe.plans.releases import apply_release, read_current
 from climaframe.session import scratch_path
 
 
 def stream_panel(spark: SparkSession, directory: str, schema: T.StructType,
                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming reader of the Parquet files in ``directory`` matching ``file_glob``."""
+    """A streaming reader of the Parquet files in ``directory`` matching ``file_glob``.
+
+    ``directory`` may itself be a glob (``landing/*``) when each release lands
+    as a folder of part files.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -64,7 +69,11 @@ def run_release_stream(spark: SparkSession, directory: str, schema: T.StructType
     query = ingest_release_stream(
         stream_panel(spark, directory, schema, file_glob, max_files_per_trigger), store_dir, checkpoint_dir)
     query.awaitTermination()
-    return read_current(spark, store_dir)
+    try:
+        return read_current(spark, store_dir)
+    except AnalysisException:
+        # No batch has been applied yet, so the store holds no files.
+        return literal_table(spark, schema, [])
 
 
 # ---------------------------------------------------------------------------

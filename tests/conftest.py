@@ -176,5 +176,23 @@ def small_inputs(spark):
     return co2, energy, region_map
 
 
+def _nan_safe(value):
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
+    return value
+
+
 def collect_set(df: DataFrame) -> set[tuple]:
-    return {tuple(r) for r in df.collect()}
+    """Rows as a set; NaN is replaced by a marker, since NaN never equals itself in Python."""
+    return {tuple(_nan_safe(v) for v in r) for r in df.collect()}
+
+
+def explain_text(df: DataFrame) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()

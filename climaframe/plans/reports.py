@@ -13,8 +13,6 @@ arguments with the same defaults.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,30 +24,62 @@ RENEWABLE_IDS = [i for i, n, _, _ in S.ENERGY_SOURCES if n in S.RENEWABLE_SOURCE
 FOSSIL_IDS = [i for i, n, _, _ in S.ENERGY_SOURCES if n in S.FOSSIL_SOURCES]
 
 
-@dataclass
 class Warehouse:
-    """The tables the reports read.  Build it from raw inputs with
-    ``Warehouse.from_inputs`` or from stored tables with ``Warehouse.from_tables``."""
+    """The tables the reports read, built on first use.
+
+    Each entry is a DataFrame or a function that builds one; a report only
+    builds (and Spark only analyzes) the tables it touches.  Build it from raw
+    inputs with ``from_inputs`` / ``from_folder`` or from stored tables with
+    ``from_tables``.
+    """
 
-    countries: DataFrame
-    regions: DataFrame
-    pollutant: DataFrame
-    activity: DataFrame
-    population: DataFrame
-    lookups: dict[str, DataFrame]
+    NAMES = ("countries", "regions", "pollutant", "activity", "population", "lookups")
+
+    def __init__(self, **tables):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown warehouse tables: {sorted(unknown)}")
+        self._tables = tables
+
+    def _get(self, name: str):
+        value = self._tables.get(name)
+        if value is None:
+            raise KeyError(f"warehouse has no {name} table")
+        if callable(value):
+            value = value()
+            self._tables[name] = value
+        return value
+
+    countries = property(lambda self: self._get("countries"))
+    regions = property(lambda self: self._get("regions"))
+    pollutant = property(lambda self: self._get("pollutant"))
+    activity = property(lambda self: self._get("activity"))
+    population = property(lambda self: self._get("population"))
+    lookups = property(lambda self: self._get("lookups"))
 
     @classmethod
-    def from_inputs(cls, raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame) -> "Warehouse":
-        spark = raw_co2.sparkSession
-        co2_cur = current_co2(raw_co2)
-        energy_cur = current_energy(raw_energy)
+    def from_inputs(cls, raw_co2: DataFrame | None = None, raw_energy: DataFrame | None = None,
+                    region_map: DataFrame | None = None) -> "Warehouse":
+        """Tables derived from raw inputs; any input may be omitted when its tables are not used."""
+        spark = next(df for df in (raw_co2, raw_energy, region_map) if df is not None).sparkSession
+        cache: dict[str, DataFrame] = {}
+
+        def once(key, build):
+            def get():
+                if key not in cache:
+                    cache[key] = build()
+                return cache[key]
+            return get
+
+        co2_cur = once("co2", lambda: current_co2(raw_co2))
+        energy_cur = once("energy", lambda: current_energy(raw_energy))
         return cls(
-            countries=TB.build_countries(raw_co2, raw_energy, region_map),
-            regions=TB.build_regions(region_map),
-            pollutant=TB.build_pollutant_emissions(co2_cur),
-            activity=TB.build_energy_activity(energy_cur),
-            population=TB.build_population(co2_cur, energy_cur),
-            lookups=TB.build_lookups(spark),
+            countries=lambda: TB.build_countries(raw_co2, raw_energy, region_map),
+            regions=lambda: TB.build_regions(region_map),
+            pollutant=lambda: TB.build_pollutant_emissions(co2_cur()),
+            activity=lambda: TB.build_energy_activity(energy_cur()),
+            population=lambda: TB.build_population(co2_cur(), energy_cur()),
+            lookups=lambda: TB.build_lookups(spark),
         )
 
     @classmethod
@@ -248,25 +278,15 @@ def emission_percentiles(w: Warehouse, accuracy: int = 10_000) -> DataFrame:
 
 def emission_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the pollutant facts and the source names are needed: no country table."""
-    co2_cur = current_co2(read_input(spark, data_dir, "co2_panel"))
-    w = Warehouse(countries=None, regions=None, pollutant=TB.build_pollutant_emissions(co2_cur),
-                  activity=None, population=None, lookups=TB.build_lookups(spark))
-    return emission_trend(w)
+    return emission_trend(Warehouse.from_inputs(raw_co2=read_input(spark, data_dir, "co2_panel")))
 
 
 def energy_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    energy_cur = current_energy(read_input(spark, data_dir, "energy_panel"))
-    w = Warehouse(countries=None, regions=None, pollutant=None,
-                  activity=TB.build_energy_activity(energy_cur), population=None,
-                  lookups=TB.build_lookups(spark))
-    return energy_trend(w)
+    return energy_trend(Warehouse.from_inputs(raw_energy=read_input(spark, data_dir, "energy_panel")))
 
 
 def source_emission_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    co2_cur = current_co2(read_input(spark, data_dir, "co2_panel"))
-    w = Warehouse(countries=None, regions=None, pollutant=TB.build_pollutant_emissions(co2_cur),
-                  activity=None, population=None, lookups=TB.build_lookups(spark))
-    return source_emission_series(w)
+    return source_emission_series(Warehouse.from_inputs(raw_co2=read_input(spark, data_dir, "co2_panel")))
 
 
 def emissions_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:

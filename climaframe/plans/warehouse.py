@@ -42,11 +42,13 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
+CONSTANT_TABLES = ("tipo_gases", "gases", "fontes_poluente", "fontes_energia", "mudanca_temperatura")
+
 REFRESH_SCHEMA = "table_name string, rows bigint, violations bigint, written boolean"
 EXPORT_SCHEMA = "report string, rows bigint, ok boolean"
 
 
-def stage_tables(tables: dict[str, DataFrame], staging_dir: str, parallelism: int = 4) -> dict[str, DataFrame]:
+def stage_tables(tables: dict[str, DataFrame], staging_dir: str, parallelism: int = 8) -> dict[str, DataFrame]:
     """Write each table under ``staging_dir`` and return readers of the staged copies.
 
     The writes are independent Spark jobs, submitted from a few threads so small
@@ -70,7 +72,10 @@ def materialize_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map:
                            "energy_current": current_energy(raw_energy)}, staging_dir)
     built = build_warehouse_tables(raw_co2, raw_energy, region_map,
                                    panels["co2_current"], panels["energy_current"])
-    return stage_tables(built, staging_dir)
+    # The fixed lookups and the empty table are literals; only derived tables are staged.
+    derived = {n: df for n, df in built.items() if n not in CONSTANT_TABLES}
+    staged = stage_tables(derived, staging_dir)
+    return {n: staged.get(n, built[n]) for n in built}
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:

@@ -8,7 +8,7 @@ import os
 import pytest
 from conftest import assert_same, duck
 
-from climaframe.plans import audits, documents, releases, reports, tables, validation
+from climaframe.plans import audits, documents, releases, reports, tables, validation, warehouse
 
 CASES = {
     "build_regions": (tables.build_regions_job, tables.BUILD_REGIONS_SQL),
@@ -49,6 +49,10 @@ CASES = {
     "document_unnest": (documents.document_unnest_job, documents.DOCUMENT_UNNEST_SQL),
     "check_primary_key": (validation.check_primary_key_job, validation.CHECK_PRIMARY_KEY_SQL),
     "check_foreign_key": (validation.check_foreign_key_job, validation.CHECK_FOREIGN_KEY_SQL),
+    "warehouse_validate": (validation.warehouse_validate_job, validation.WAREHOUSE_VALIDATE_SQL),
+    "check_not_null": (validation.check_not_null_job, validation.CHECK_NOT_NULL_SQL),
+    "check_domain": (validation.check_domain_job, validation.CHECK_DOMAIN_SQL),
+    "warehouse_refresh": (warehouse.warehouse_refresh_job, validation.WAREHOUSE_REFRESH_SQL),
     "countries_without_region": (audits.countries_without_region_job, audits.COUNTRIES_WITHOUT_REGION_SQL),
     "panel_repeated_rows": (audits.panel_repeated_rows_job, audits.PANEL_REPEATED_ROWS_SQL),
     "revision_history": (audits.revision_history_job, audits.REVISION_HISTORY_SQL),

@@ -33,7 +33,7 @@ class Warehouse:
     ``from_tables``.
     """
 
-    NAMES = ("countries", "regions", "pollutant", "activity", "population", "lookups")
+    NAMES = ("countries", "regions", "pollutant", "activity", "population", "gdp", "lookups")
 
     def __init__(self, **tables):
         unknown = set(tables) - set(self.NAMES)
@@ -55,6 +55,7 @@ class Warehouse:
     pollutant = property(lambda self: self._get("pollutant"))
     activity = property(lambda self: self._get("activity"))
     population = property(lambda self: self._get("population"))
+    gdp = property(lambda self: self._get("gdp"))
     lookups = property(lambda self: self._get("lookups"))
 
     @classmethod
@@ -79,6 +80,7 @@ class Warehouse:
             pollutant=lambda: TB.build_pollutant_emissions(co2_cur()),
             activity=lambda: TB.build_energy_activity(energy_cur()),
             population=lambda: TB.build_population(co2_cur(), energy_cur()),
+            gdp=lambda: TB.build_gdp(co2_cur(), energy_cur()),
             lookups=lambda: TB.build_lookups(spark),
         )
 
@@ -93,7 +95,7 @@ class Warehouse:
         return cls(
             countries=tables["paises"], regions=tables["regiao"],
             pollutant=tables["emissao_poluentes"], activity=tables["atividades_energia"],
-            population=tables["demografia"],
+            population=tables["demografia"], gdp=tables["indicadores_economicos"],
             lookups={k: tables[k] for k in ("tipo_gases", "gases", "fontes_poluente", "fontes_energia")},
         )
 
@@ -271,6 +273,79 @@ def emission_percentiles(w: Warehouse, accuracy: int = 10_000) -> DataFrame:
             .orderBy("ano"))
 
 
+def source_share(w: Warehouse, country: str = "KVR", year: int = 2020) -> DataFrame:
+    """Each pollutant source's share (percent) of one country's total in one year.
+
+    The country total comes from a grouped sum joined back on the country code;
+    negative sources (land use) can make a share negative or above 100.
+    """
+    facts = w.pollutant.where((F.col("iso_code") == country) & (F.col("ano") == year))
+    by_source = facts.groupBy("iso_code", "fonte_poluente_id").agg(F.sum("emissao").alias("total_emissao"))
+    totals = facts.groupBy("iso_code").agg(F.sum("emissao").alias("_total"))
+    named = by_source.join(totals, "iso_code").join(_pollutant_names(w), "fonte_poluente_id")
+    return (named.select("fonte_poluente", "total_emissao",
+                         F.try_divide(F.col("total_emissao") * 100.0, F.col("_total")).alias("participacao_pct"))
+            .orderBy(F.desc_nulls_last("participacao_pct"), F.asc("fonte_poluente")))
+
+
+def emission_growth(w: Warehouse, base_year: int = 2015, target_year: int = 2020) -> DataFrame:
+    """Countries ranked by the relative change of their total between two years.
+
+    Only codes with a positive base total have a defined relative change.
+    """
+    sums = _two_year_sums(w, base_year, target_year).where(F.col("base") > 0)
+    named = sums.join(_countries(w), "iso_code")
+    return (named.select("iso_code", "pais", F.col("base").alias("emissao_base"),
+                         F.col("target").alias("emissao_target"),
+                         ((F.col("target") - F.col("base")) * 100.0 / F.col("base")).alias("crescimento_pct"))
+            .orderBy(F.desc_nulls_last("crescimento_pct"), F.asc("iso_code")))
+
+
+def renewable_share(w: Warehouse, year: int = 2020) -> DataFrame:
+    """Share (percent) of renewable sources in each country name's consumption in one year.
+
+    The total counts every source, nuclear and other renewables included; a
+    zero total gives a null share.
+    """
+    cons = F.col("consumo")
+    per_code = (w.activity.where(F.col("ano") == year)
+                .groupBy("iso_code")
+                .agg(F.sum(F.when(F.col("fonte_energia_id").isin(RENEWABLE_IDS), cons).otherwise(0.0))
+                     .alias("renovavel"),
+                     F.sum(cons).alias("total"))
+                .join(_countries(w), "iso_code"))
+    by_name = per_code.groupBy("pais").agg(F.sum("renovavel").alias("consumo_renovavel"),
+                                           F.sum("total").alias("consumo_total"))
+    return (by_name.select("pais", "consumo_renovavel", "consumo_total",
+                           F.try_divide(F.col("consumo_renovavel") * 100.0, F.col("consumo_total"))
+                           .alias("participacao_renovavel_pct"))
+            .orderBy(F.desc_nulls_last("participacao_renovavel_pct"), F.asc("pais")))
+
+
+def region_volatility(w: Warehouse, first_year: int = 2010, last_year: int = 2020) -> DataFrame:
+    """Per region name, how much its yearly emission totals vary over a year range:
+    the number of years, their mean and sample standard deviation."""
+    facts = w.pollutant.where(F.col("ano").between(first_year, last_year))
+    per_code = (facts.groupBy("iso_code", "ano").agg(F.sum("emissao").alias("total"))
+                .join(_countries(w), "iso_code").join(_regions(w), "regiao_code"))
+    yearly = per_code.groupBy("regiao", "ano").agg(F.sum("total").alias("total"))
+    return (yearly.groupBy("regiao")
+            .agg(F.count(F.lit(1)).alias("n_anos"), F.avg("total").alias("media_emissao"),
+                 F.stddev_samp("total").alias("desvio_emissao"))
+            .orderBy(F.desc_nulls_last("desvio_emissao"), F.asc("regiao")))
+
+
+def top_emitters_gdp(w: Warehouse, year: int = 2020, k: int = 10) -> DataFrame:
+    """The k largest emitting countries of one year with their GDP and emissions per
+    unit of GDP (tonnes per unit).  Where the panels disagree on GDP the mean of
+    the distinct values is used."""
+    gdp = (w.gdp.where(F.col("ano") == year).groupBy("iso_code").agg(F.avg("pib").alias("pib")))
+    joined = _country_totals(w, year).join(_countries(w), "iso_code").join(gdp, "iso_code", "left")
+    return (joined.select("iso_code", "pais", F.col("total").alias("total_emissao"), "pib",
+                          F.try_divide(F.col("total") * 1_000_000.0, F.col("pib")).alias("emissao_por_pib"))
+            .orderBy(F.desc_nulls_last("total_emissao"), F.asc("iso_code")).limit(k))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over an input folder
 # ---------------------------------------------------------------------------
@@ -325,6 +400,26 @@ def emission_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return emission_percentiles(Warehouse.from_folder(spark, data_dir))
 
 
+def source_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_share(Warehouse.from_inputs(raw_co2=read_input(spark, data_dir, "co2_panel")))
+
+
+def emission_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return emission_growth(Warehouse.from_folder(spark, data_dir))
+
+
+def renewable_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renewable_share(Warehouse.from_folder(spark, data_dir))
+
+
+def region_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_volatility(Warehouse.from_folder(spark, data_dir))
+
+
+def top_emitters_gdp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_emitters_gdp(Warehouse.from_folder(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same reports over the raw input tables
 # ---------------------------------------------------------------------------
@@ -421,3 +516,55 @@ SELECT t.iso_code, c.nome AS pais, t.total AS total_emissao, p.populacao,
 FROM totals t JOIN population p ON p.iso_code = t.iso_code AND p.ano = 2020
 JOIN countries c ON c.iso_code = t.iso_code
 WHERE p.populacao > 0 ORDER BY emissao_per_capita DESC, t.iso_code"""
+
+SOURCE_SHARE_SQL = f"""WITH {_W},
+facts AS (SELECT * FROM pollutant WHERE iso_code = 'KVR' AND ano = 2020)
+SELECT n.fonte_poluente, sum(f.emissao) AS total_emissao,
+       sum(f.emissao) * 100.0 / nullif((SELECT sum(emissao) FROM facts), 0) AS participacao_pct
+FROM facts f JOIN pollutant_names n USING (fonte_poluente_id)
+GROUP BY n.fonte_poluente ORDER BY participacao_pct DESC NULLS LAST, n.fonte_poluente"""
+
+EMISSION_GROWTH_SQL = f"""WITH {_W},
+two AS (
+  SELECT iso_code,
+         sum(emissao) FILTER (WHERE ano = 2015) AS base,
+         sum(emissao) FILTER (WHERE ano = 2020) AS target
+  FROM pollutant WHERE ano IN (2015, 2020) GROUP BY iso_code)
+SELECT t.iso_code, c.nome AS pais, t.base AS emissao_base, t.target AS emissao_target,
+       (t.target - t.base) * 100.0 / t.base AS crescimento_pct
+FROM two t JOIN countries c ON c.iso_code = t.iso_code
+WHERE t.base IS NOT NULL AND t.target IS NOT NULL AND t.base > 0
+ORDER BY crescimento_pct DESC, t.iso_code"""
+
+RENEWABLE_SHARE_SQL = f"""WITH {_W}
+SELECT c.nome AS pais,
+       sum(CASE WHEN n.fonte_energia IN ({_RENEWABLE}) THEN a.consumo ELSE 0 END) AS consumo_renovavel,
+       sum(a.consumo) AS consumo_total,
+       sum(CASE WHEN n.fonte_energia IN ({_RENEWABLE}) THEN a.consumo ELSE 0 END) * 100.0
+         / nullif(sum(a.consumo), 0) AS participacao_renovavel_pct
+FROM activity a JOIN countries c ON c.iso_code = a.iso_code
+JOIN energy_names n USING (fonte_energia_id)
+WHERE a.ano = 2020 GROUP BY c.nome ORDER BY participacao_renovavel_pct DESC NULLS LAST, pais"""
+
+REGION_VOLATILITY_SQL = f"""WITH {_W},
+yearly AS (
+  SELECT r.nome AS regiao, p.ano, sum(p.emissao) AS total
+  FROM pollutant p JOIN countries c ON c.iso_code = p.iso_code
+  JOIN regions r ON r.regiao_code = c.regiao_code
+  WHERE p.ano BETWEEN 2010 AND 2020 GROUP BY r.nome, p.ano)
+SELECT regiao, count(*) AS n_anos, avg(total) AS media_emissao, stddev_samp(total) AS desvio_emissao
+FROM yearly GROUP BY regiao ORDER BY desvio_emissao DESC NULLS LAST, regiao"""
+
+TOP_EMITTERS_GDP_SQL = f"""WITH {_W},
+gdp AS (
+  SELECT iso_code, avg(pib) AS pib FROM (
+    SELECT iso_code, year AS ano, gdp AS pib FROM co2_cur WHERE gdp IS NOT NULL
+    UNION
+    SELECT iso_code, year AS ano, gdp AS pib FROM energy_cur WHERE gdp IS NOT NULL)
+  WHERE ano = 2020 GROUP BY iso_code),
+totals AS (SELECT iso_code, sum(emissao) AS total FROM pollutant WHERE ano = 2020 GROUP BY iso_code)
+SELECT t.iso_code, c.nome AS pais, t.total AS total_emissao, g.pib,
+       t.total * 1000000.0 / nullif(g.pib, 0) AS emissao_por_pib
+FROM totals t JOIN countries c ON c.iso_code = t.iso_code
+LEFT JOIN gdp g ON g.iso_code = t.iso_code
+ORDER BY total_emissao DESC NULLS LAST, t.iso_code LIMIT 10"""

@@ -36,6 +36,11 @@ CASES = {
     "source_emission_series": (reports.source_emission_series_job, reports.SOURCE_EMISSION_SERIES_SQL),
     "emission_change": (reports.emission_change_job, reports.EMISSION_CHANGE_SQL),
     "emissions_per_capita": (reports.emissions_per_capita_job, reports.EMISSIONS_PER_CAPITA_SQL),
+    "source_share": (reports.source_share_job, reports.SOURCE_SHARE_SQL),
+    "emission_growth": (reports.emission_growth_job, reports.EMISSION_GROWTH_SQL),
+    "renewable_share": (reports.renewable_share_job, reports.RENEWABLE_SHARE_SQL),
+    "region_volatility": (reports.region_volatility_job, reports.REGION_VOLATILITY_SQL),
+    "top_emitters_gdp": (reports.top_emitters_gdp_job, reports.TOP_EMITTERS_GDP_SQL),
     "doc_emission_trend": (documents.doc_emission_trend_job, documents.DOC_EMISSION_TREND_SQL),
     "doc_top_emitters": (documents.doc_top_emitters_job, documents.DOC_TOP_EMITTERS_SQL),
     "doc_energy_mix": (documents.doc_energy_mix_job, documents.DOC_ENERGY_MIX_SQL),
@@ -63,7 +68,8 @@ CASES = {
 ORDERED = {"emission_trend", "emissions_by_country", "energy_mix", "emissions_by_region",
            "emission_reduction", "energy_trend", "energy_mix_by_region", "region_emission_series",
            "source_emission_series", "emission_change", "emissions_per_capita", "doc_emission_trend",
-           "doc_top_emitters", "doc_energy_mix", "doc_emission_reduction", "table_head"}
+           "doc_top_emitters", "doc_energy_mix", "doc_emission_reduction", "table_head",
+           "source_share", "emission_growth", "renewable_share", "region_volatility", "top_emitters_gdp"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

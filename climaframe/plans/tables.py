@@ -388,3 +388,13 @@ SELECT country, iso_code, year,
 FROM co2_panel"""
 
 TABLE_HEAD_SQL = f"WITH {COUNTRIES_CTE} SELECT iso_code, regiao_code, nome FROM countries ORDER BY iso_code LIMIT 10"
+
+_ENERGY_INGEST_COLUMNS = ",\n  ".join(
+    f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
+    for f in S.ENERGY_INGEST_SCHEMA.fields if f.name not in ("country", "iso_code", "year", "released_at"))
+
+ENERGY_PANEL_INGEST_SQL = f"""
+SELECT country, iso_code, year,
+  {_ENERGY_INGEST_COLUMNS},
+  released_at
+FROM energy_panel"""

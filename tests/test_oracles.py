@@ -21,6 +21,7 @@ CASES = {
     "build_energy_activity": (tables.build_energy_activity_job, tables.BUILD_ENERGY_ACTIVITY_SQL),
     "unpivot": (tables.unpivot_job, tables.UNPIVOT_SQL),
     "co2_panel_ingest": (tables.co2_panel_ingest_job, tables.CO2_PANEL_INGEST_SQL),
+    "energy_panel_ingest": (tables.energy_panel_ingest_job, tables.ENERGY_PANEL_INGEST_SQL),
     "table_head": (tables.table_head_job, tables.TABLE_HEAD_SQL),
     "extract_emissions": (documents.extract_emissions_job, documents.EXTRACT_EMISSIONS_SQL),
     "extract_energy": (documents.extract_energy_job, documents.EXTRACT_ENERGY_SQL),

@@ -30,7 +30,8 @@ def latest_versions(df: DataFrame, keys: Sequence[str] = ("iso_code", "year"),
        task whole.
     2. The newest version per key is a grouped ``max`` (also partially
        aggregated), one small row per key.
-    3. A left-semi join on (key, version) keeps the winners.  The join key
+    3. An equi-join on (key, version) with the one-row-per-key newest side
+       keeps the winners.  The join key
        includes the version, so an entity restated in every release spreads
        over many join keys.  AQE broadcasts the newest-version side only when
        its measured size is under the broadcast threshold and splits skewed
@@ -40,4 +41,7 @@ def latest_versions(df: DataFrame, keys: Sequence[str] = ("iso_code", "year"),
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     rows = df.where(not_null).distinct()
     newest = rows.groupBy(*keys).agg(F.max(version_col).alias(version_col))
-    return rows.join(newest, on=[*keys, version_col], how="left_semi").select(*df.columns)
+    # An inner join against one row per key keeps exactly the winners, like a
+    # semi-join, but is not pushed below the distinct, so copies are collapsed
+    # map-side before any row is shuffled on the join key.
+    return rows.join(newest, on=[*keys, version_col], how="inner").select(*df.columns)

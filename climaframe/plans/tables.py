@@ -63,12 +63,17 @@ def build_countries(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataF
     adds neither countries nor names.
     """
     candidates = country_candidates(raw_co2, raw_energy)
-    listed = (region_map.select(F.col("country_code").alias("iso_code"), "region_code")
-              .where(F.col("iso_code").isNotNull()).distinct())
-    placed = candidates.join(listed, "iso_code", "left")
+    # Region codes only break ties after priority and name, so each code needs
+    # just its smallest cut region code (a listed null counts as WLD): one row
+    # per code, and no candidate-by-region pairs.
+    default = F.lit(S.DEFAULT_REGION[0])
+    smallest_region = (region_map.where(F.col("country_code").isNotNull())
+                       .groupBy(F.col("country_code").alias("iso_code"))
+                       .agg(F.min(cut(F.coalesce(F.col("region_code"), default), 4)).alias("regiao_code")))
+    placed = candidates.join(smallest_region, "iso_code", "left")
     rows = placed.select(
         cut("iso_code", 4).alias("iso_code"),
-        cut(F.coalesce(F.col("region_code"), F.lit(S.DEFAULT_REGION[0])), 4).alias("regiao_code"),
+        F.coalesce(F.col("regiao_code"), default).alias("regiao_code"),
         cut("country", 50).alias("nome"),
         "priority",
     )

@@ -56,10 +56,17 @@ def compact(spark: SparkSession, store_dir: str, table_dir: str) -> DataFrame:
 
 
 def upsert_releases(spark: SparkSession, batches: list[DataFrame], store_dir: str,
-                    table_dir: str, first_batch_id: int = 0) -> DataFrame:
-    """Apply ``batches`` in the given order, then write and return the merged panel table."""
-    for offset, batch in enumerate(batches):
-        apply_release(batch, store_dir, first_batch_id + offset)
+                    table_dir: str, batch_ids: list[str] | None = None) -> DataFrame:
+    """Apply ``batches`` in the given order, then write and return the merged panel table.
+
+    ``batch_ids`` name the batches in the store; a batch applied again under the
+    same id replaces only itself.  They default to the positions 0, 1, ...
+    """
+    ids = batch_ids if batch_ids is not None else [str(i) for i in range(len(batches))]
+    if len(ids) != len(batches):
+        raise ValueError("one batch id per batch")
+    for batch_id, batch in zip(ids, batches):
+        apply_release(batch, store_dir, batch_id)
     return compact(spark, store_dir, table_dir)
 
 

@@ -28,7 +28,7 @@ from climaframe.session import checkpoint_root, scratch_path
 from climaframe.sources.files import (
     read_csv_by_name,
     read_documents,
-    table_path,
+    read_stored,
     write_csv,
     write_documents,
     write_table,
@@ -58,7 +58,7 @@ def stage_tables(tables: dict[str, DataFrame], staging_dir: str, parallelism: in
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
         for future in [pool.submit(write_table, df, staging_dir, name) for name, df in tables.items()]:
             future.result()
-    return {name: spark.read.parquet(table_path(staging_dir, name)) for name in tables}
+    return {name: read_stored(spark, staging_dir, name, df.schema) for name, df in tables.items()}
 
 
 def materialize_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame,

@@ -41,6 +41,12 @@ class Table:
     def spark_schema(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.dtype, True) for c in self.columns])
 
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        """Stored layout: tables keyed by year are partitioned by it, so a
+        year filter reads one directory."""
+        return ("ano",) if "ano" in self.column_names else ()
+
     @property
     def not_null_columns(self) -> list[str]:
         return [c.name for c in self.columns if not c.nullable]

@@ -95,13 +95,36 @@ def table_path(root: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace one stored warehouse table."""
-    df.write.mode("overwrite").parquet(table_path(root, name))
+    """Replace one stored table.
+
+    Warehouse tables keyed by year are written partitioned by ``ano``.  The
+    rebalance hint lets AQE split large years and merge small ones before the
+    write, so no year becomes one oversized task and no task writes a small
+    file into every year.
+    """
+    table = S.TABLES.get(name)
+    parts = [c for c in (table.partition_columns if table else ()) if c in df.columns]
+    writer = (df.hint("rebalance", *parts) if parts else df).write.mode("overwrite")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(table_path(root, name))
+
+
+def read_stored(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Read a stored table back with the schema it was written with.
+
+    The schema is given rather than inferred: an empty partitioned table has
+    no data files to infer from, and partition columns would otherwise come
+    back last and with an inferred type.
+    """
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored warehouse table with its declared schema."""
-    return spark.read.schema(S.TABLES[name].spark_schema).parquet(table_path(root, name))
+    """Read one stored warehouse table with its declared schema and column order."""
+    table = S.TABLES[name]
+    return (spark.read.schema(table.spark_schema).parquet(table_path(root, name))
+            .select(*table.column_names))
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -48,16 +48,27 @@ REFRESH_SCHEMA = "table_name string, rows bigint, violations bigint, written boo
 EXPORT_SCHEMA = "report string, rows bigint, ok boolean"
 
 
-def stage_tables(tables: dict[str, DataFrame], staging_dir: str, parallelism: int = 8) -> dict[str, DataFrame]:
-    """Write each table under ``staging_dir`` and return readers of the staged copies.
+def write_tables(tables: dict[str, DataFrame], root: str, partitioned: bool = True,
+                 parallelism: int = 8) -> None:
+    """Write each table under ``root``.
 
     The writes are independent Spark jobs, submitted from a few threads so small
     tables do not wait behind large ones.
     """
-    spark = next(iter(tables.values())).sparkSession
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
-        for future in [pool.submit(write_table, df, staging_dir, name) for name, df in tables.items()]:
+        futures = [pool.submit(write_table, df, root, name, partitioned) for name, df in tables.items()]
+        for future in futures:
             future.result()
+
+
+def stage_tables(tables: dict[str, DataFrame], staging_dir: str, parallelism: int = 8) -> dict[str, DataFrame]:
+    """Write each table under ``staging_dir`` and return readers of the staged copies.
+
+    Staged copies cut the lineage and are read whole, so they are not
+    partitioned by year.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    write_tables(tables, staging_dir, partitioned=False, parallelism=parallelism)
     return {name: read_stored(spark, staging_dir, name, df.schema) for name, df in tables.items()}
 
 
@@ -105,8 +116,7 @@ def refresh_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map: Dat
     rows = _row_counts(staged)
     clean = sum(violations.values()) == 0
     if clean:
-        for name in S.LOAD_ORDER:
-            write_table(staged[name], warehouse_dir, name)
+        write_tables({name: staged[name] for name in S.LOAD_ORDER}, warehouse_dir)
     summary = [(name, rows[name], violations.get(name, 0), clean) for name in S.LOAD_ORDER]
     return literal_table(spark, _schema(REFRESH_SCHEMA), summary)
 

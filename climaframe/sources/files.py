@@ -94,16 +94,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, root: str, name: str) -> None:
+def write_table(df: DataFrame, root: str, name: str, partitioned: bool = True) -> None:
     """Replace one stored table.
 
-    Warehouse tables keyed by year are written partitioned by ``ano``.  The
-    rebalance hint lets AQE split large years and merge small ones before the
-    write, so no year becomes one oversized task and no task writes a small
-    file into every year.
+    Warehouse tables keyed by year are written partitioned by ``ano`` (unless
+    ``partitioned`` is false, as for staged copies that are only read whole).
+    The rebalance hint lets AQE split large years and merge small ones before
+    the write, so no year becomes one oversized task and no task writes a
+    small file into every year.
     """
     table = S.TABLES.get(name)
-    parts = [c for c in (table.partition_columns if table else ()) if c in df.columns]
+    layout = table.partition_columns if (table and partitioned) else ()
+    parts = [c for c in layout if c in df.columns]
     writer = (df.hint("rebalance", *parts) if parts else df).write.mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts)

@@ -175,6 +175,17 @@ def document_emission_series(docs: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("ano", "total_emissao"))).alias("series"))
 
 
+def document_region_series(docs: DataFrame) -> DataFrame:
+    """Yearly emission totals per embedded region name, from the documents alone.
+
+    The grouping is partial-aggregated before its shuffle, so a region holding
+    most documents still sends one row per (region, year) from each task.
+    """
+    rows = docs.select(F.col("regiao.nome").alias("regiao"), F.inline("emissoes"))
+    return (rows.groupBy("regiao", "ano").agg(F.sum("emissao").alias("total_emissao"))
+            .orderBy(F.asc_nulls_last("regiao"), F.asc_nulls_last("ano")))
+
+
 def document_lookup(docs: DataFrame, doc_id: str = "UWFL") -> DataFrame:
     """The stored document with this exact _id (the filter reaches the Parquet scan)."""
     return docs.where(F.col("_id") == doc_id)
@@ -254,6 +265,10 @@ def document_emission_series_job(spark: SparkSession, data_dir: str) -> DataFram
     return document_emission_series(_docs(spark, data_dir))
 
 
+def document_region_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_region_series(_docs(spark, data_dir))
+
+
 def document_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_lookup(_docs(spark, data_dir))
 
@@ -351,6 +366,10 @@ yearly AS (SELECT nome AS pais, ano, sum(emissao) AS total_emissao FROM elements
 SELECT pais, list({{'ano': ano, 'total_emissao': total_emissao}} ORDER BY ano) AS series
 FROM yearly GROUP BY pais"""
 
+DOCUMENT_REGION_SERIES_SQL = f"""WITH {_EMISSION_ELEMENTS}
+SELECT regiao, ano, sum(emissao) AS total_emissao FROM elements
+GROUP BY regiao, ano ORDER BY regiao NULLS LAST, ano NULLS LAST"""
+
 DOCUMENT_LOOKUP_SQL = "SELECT * FROM country_docs WHERE _id = 'UWFL'"
 
 DOCUMENT_PROFILE_SQL = """

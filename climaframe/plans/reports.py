@@ -346,6 +346,22 @@ def top_emitters_gdp(w: Warehouse, year: int = 2020, k: int = 10) -> DataFrame:
             .orderBy(F.desc_nulls_last("total_emissao"), F.asc("iso_code")).limit(k))
 
 
+def emission_intensity_series(w: Warehouse) -> DataFrame:
+    """Per country and year, total emissions, GDP and emissions per unit of GDP
+    (tonnes per unit) over every year that has both.  Where the panels disagree
+    on GDP the mean of the distinct values is used.
+
+    Both sides are reduced to one row per (code, year) before the join, so the
+    join sees at most one row per key on each side.
+    """
+    totals = w.pollutant.groupBy("iso_code", "ano").agg(F.sum("emissao").alias("total"))
+    gdp = w.gdp.groupBy("iso_code", "ano").agg(F.avg("pib").alias("pib"))
+    joined = totals.join(gdp, ["iso_code", "ano"]).join(_countries(w), "iso_code")
+    return (joined.select("iso_code", "pais", "ano", F.col("total").alias("total_emissao"), "pib",
+                          F.try_divide(F.col("total") * 1_000_000.0, F.col("pib")).alias("emissao_por_pib"))
+            .orderBy("iso_code", "ano"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over an input folder
 # ---------------------------------------------------------------------------
@@ -420,6 +436,10 @@ def top_emitters_gdp_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_emitters_gdp(Warehouse.from_folder(spark, data_dir))
 
 
+def emission_intensity_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return emission_intensity_series(Warehouse.from_folder(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same reports over the raw input tables
 # ---------------------------------------------------------------------------
@@ -568,3 +588,17 @@ SELECT t.iso_code, c.nome AS pais, t.total AS total_emissao, g.pib,
 FROM totals t JOIN countries c ON c.iso_code = t.iso_code
 LEFT JOIN gdp g ON g.iso_code = t.iso_code
 ORDER BY total_emissao DESC NULLS LAST, t.iso_code LIMIT 10"""
+
+EMISSION_INTENSITY_SERIES_SQL = f"""WITH {_W},
+gdp AS (
+  SELECT iso_code, ano, avg(pib) AS pib FROM (
+    SELECT iso_code, year AS ano, gdp AS pib FROM co2_cur WHERE gdp IS NOT NULL
+    UNION
+    SELECT iso_code, year AS ano, gdp AS pib FROM energy_cur WHERE gdp IS NOT NULL)
+  GROUP BY iso_code, ano),
+totals AS (SELECT iso_code, ano, sum(emissao) AS total FROM pollutant GROUP BY iso_code, ano)
+SELECT t.iso_code, c.nome AS pais, t.ano, t.total AS total_emissao, g.pib,
+       t.total * 1000000.0 / nullif(g.pib, 0) AS emissao_por_pib
+FROM totals t JOIN gdp g ON g.iso_code = t.iso_code AND g.ano = t.ano
+JOIN countries c ON c.iso_code = t.iso_code
+ORDER BY t.iso_code, t.ano"""

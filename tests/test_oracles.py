@@ -42,6 +42,8 @@ CASES = {
     "renewable_share": (reports.renewable_share_job, reports.RENEWABLE_SHARE_SQL),
     "region_volatility": (reports.region_volatility_job, reports.REGION_VOLATILITY_SQL),
     "top_emitters_gdp": (reports.top_emitters_gdp_job, reports.TOP_EMITTERS_GDP_SQL),
+    "emission_intensity_series": (reports.emission_intensity_series_job,
+                                  reports.EMISSION_INTENSITY_SERIES_SQL),
     "doc_emission_trend": (documents.doc_emission_trend_job, documents.DOC_EMISSION_TREND_SQL),
     "doc_top_emitters": (documents.doc_top_emitters_job, documents.DOC_TOP_EMITTERS_SQL),
     "doc_energy_mix": (documents.doc_energy_mix_job, documents.DOC_ENERGY_MIX_SQL),
@@ -49,6 +51,8 @@ CASES = {
     "doc_emission_reduction": (documents.doc_emission_reduction_job, documents.DOC_EMISSION_REDUCTION_SQL),
     "document_emission_series": (documents.document_emission_series_job,
                                  documents.DOCUMENT_EMISSION_SERIES_SQL),
+    "document_region_series": (documents.document_region_series_job,
+                               documents.DOCUMENT_REGION_SERIES_SQL),
     "document_lookup": (documents.document_lookup_job, documents.DOCUMENT_LOOKUP_SQL),
     "document_profile": (documents.document_profile_job, documents.DOCUMENT_PROFILE_SQL),
     "count_rows": (documents.count_rows_job, documents.COUNT_ROWS_SQL),
@@ -70,7 +74,8 @@ ORDERED = {"emission_trend", "emissions_by_country", "energy_mix", "emissions_by
            "emission_reduction", "energy_trend", "energy_mix_by_region", "region_emission_series",
            "source_emission_series", "emission_change", "emissions_per_capita", "doc_emission_trend",
            "doc_top_emitters", "doc_energy_mix", "doc_emission_reduction", "table_head",
-           "source_share", "emission_growth", "renewable_share", "region_volatility", "top_emitters_gdp"}
+           "source_share", "emission_growth", "renewable_share", "region_volatility", "top_emitters_gdp",
+           "emission_intensity_series", "document_region_series"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

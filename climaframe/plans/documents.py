@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from climaframe import schema as S
 from climaframe.plans import tables as TB
+from climaframe.session import scratch_path
+from climaframe.sources.files import stage_tables
 from climaframe.sources.panels import current_co2, current_energy, read_input
 
 # ---------------------------------------------------------------------------
@@ -82,9 +84,21 @@ def build_country_documents(countries: DataFrame, regions: DataFrame, emissions:
     )
 
 
-def documents_from_inputs(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame) -> DataFrame:
+def documents_from_inputs(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame,
+                          staging_dir: str | None = None) -> DataFrame:
+    """Build the country documents from the raw panels and the region map.
+
+    Each panel's current rows feed two child tables (its facts and the GDP
+    entries), so they are staged once under ``staging_dir`` (by default a
+    fresh folder under the shared checkpoint root): the whole-row distinct and
+    the newest-release join run once per panel instead of once per child
+    table, and the builders read the staged copies with only the columns they
+    need.  The staging write runs when this is called.
+    """
     spark = raw_co2.sparkSession
-    co2_cur, energy_cur = current_co2(raw_co2), current_energy(raw_energy)
+    current = stage_tables({"co2_current": current_co2(raw_co2), "energy_current": current_energy(raw_energy)},
+                           staging_dir or scratch_path(spark, "document-staging"))
+    co2_cur, energy_cur = current["co2_current"], current["energy_current"]
     lookups = TB.build_lookups(spark)
     return build_country_documents(
         TB.build_countries(raw_co2, raw_energy, region_map),

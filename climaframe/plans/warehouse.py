@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +27,10 @@ from climaframe.session import checkpoint_root, scratch_path
 from climaframe.sources.files import (
     read_csv_by_name,
     read_documents,
-    read_stored,
+    stage_tables,
     write_csv,
     write_documents,
-    write_table,
+    write_tables,
 )
 from climaframe.sources.panels import current_co2, current_energy, read_input
 
@@ -48,30 +47,6 @@ REFRESH_SCHEMA = "table_name string, rows bigint, violations bigint, written boo
 EXPORT_SCHEMA = "report string, rows bigint, ok boolean"
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, partitioned: bool = True,
-                 parallelism: int = 8) -> None:
-    """Write each table under ``root``.
-
-    The writes are independent Spark jobs, submitted from a few threads so small
-    tables do not wait behind large ones.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
-        futures = [pool.submit(write_table, df, root, name, partitioned) for name, df in tables.items()]
-        for future in futures:
-            future.result()
-
-
-def stage_tables(tables: dict[str, DataFrame], staging_dir: str, parallelism: int = 8) -> dict[str, DataFrame]:
-    """Write each table under ``staging_dir`` and return readers of the staged copies.
-
-    Staged copies cut the lineage and are read whole, so they are not
-    partitioned by year.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    write_tables(tables, staging_dir, partitioned=False, parallelism=parallelism)
-    return {name: read_stored(spark, staging_dir, name, df.schema) for name, df in tables.items()}
-
-
 def materialize_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame,
                           staging_dir: str) -> dict[str, DataFrame]:
     """Build and stage all 13 tables.

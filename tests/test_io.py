@@ -107,6 +107,21 @@ def test_refresh_writes_all_tables_when_clean(spark, scratch, small_inputs):
     assert again == rows
 
 
+def test_year_keyed_tables_are_stored_by_year(spark, scratch, small_inputs):
+    target = f"{scratch}/warehouse"
+    W.refresh_warehouse(*small_inputs, target).collect()
+    stored = read_warehouse(spark, target)
+    facts = stored["emissao_poluentes"]
+    years = sorted(r["ano"] for r in facts.select("ano").distinct().collect())
+    folders = sorted(n for n in os.listdir(f"{target}/emissao_poluentes") if n.startswith("ano="))
+    assert folders == [f"ano={y}" for y in years]
+    assert not any(n.startswith("ano=") for n in os.listdir(f"{target}/paises"))
+    assert facts.columns == S.TABLES["emissao_poluentes"].column_names
+    one_year = facts.where(F.col("ano") == years[0])
+    assert "PartitionFilters: [isnotnull(ano" in explain_text(one_year)
+    assert sorted(one_year.collect()) == sorted(r for r in facts.collect() if r["ano"] == years[0])
+
+
 def test_report_export_round_trip_and_failure(spark, scratch, small_inputs):
     from climaframe.plans import reports as R
 

@@ -154,6 +154,26 @@ def test_emissions_per_capita(warehouse):
     assert got == [("CCC", "Cland", 2.0, 10, 200000.0), ("AAA", "Aland", 6.0, 102, 6.0e6 / 102)]
 
 
+def test_emission_intensity_series_needs_both_measures(warehouse):
+    got = [tuple(r) for r in R.emission_intensity_series(warehouse).collect()]
+    assert got == [("AAA", "Aland", 2010, 15.0, 1000.0, 15000.0),
+                   ("AAA", "Aland", 2020, 6.0, 2000.0, 3000.0),
+                   ("CCC", "Cland", 2020, 2.0, 300.0, 2.0e6 / 300)]
+
+
+def test_emission_intensity_series_zero_and_disagreeing_gdp(spark):
+    # Made-up panels: a zero GDP, and two panels giving different GDPs for one year.
+    co2 = make_co2(spark, [
+        dict(country="E", iso_code="EEE", year=2020, gdp=0.0, coal_co2=1.0, cumulative_coal_co2=1.0),
+        dict(country="F", iso_code="FFF", year=2020, gdp=100.0, coal_co2=2.0, cumulative_coal_co2=2.0),
+    ])
+    energy = make_energy(spark, [dict(country="F", iso_code="FFF", year=2020, gdp=300.0)])
+    regions = make_region_map(spark, [("EEE", "E", "R1", "Region One")])
+    w = R.Warehouse.from_inputs(co2, energy, regions)
+    got = [tuple(r) for r in R.emission_intensity_series(w).collect()]
+    assert got == [("EEE", "E", 2020, 1.0, 0.0, None), ("FFF", "F", 2020, 2.0, 200.0, 10000.0)]
+
+
 def test_revision_replaces_values_and_ties_are_kept(spark):
     # Made-up releases of one country-year: a revision, an exact repeat and a tie.
     co2 = make_co2(spark, [

@@ -61,6 +61,19 @@ def test_document_reports_equal_warehouse_reports(docs, small_inputs):
     assert DOC.doc_emission_reduction(docs).collect() == R.emission_reduction(w).collect()
 
 
+def test_document_region_series_matches_a_brute_force_and_the_warehouse(docs, small_inputs):
+    expected: dict[tuple, float] = {}
+    for doc in docs.collect():
+        for e in doc["emissoes"]:
+            key = (doc["regiao"]["nome"], e["ano"])
+            expected[key] = expected.get(key, 0.0) + e["emissao"]
+    got = [tuple(r) for r in DOC.document_region_series(docs).collect()]
+    assert got == sorted((k[0], k[1], v) for k, v in expected.items())
+    assert got == [("Region One", 2010, 16.0), ("Region One", 2020, 8.5), ("World", 2020, 2.0)]
+    warehouse = R.Warehouse.from_inputs(*small_inputs)
+    assert got == [tuple(r) for r in R.region_emission_series(warehouse).collect()]
+
+
 def test_doc_reports_skip_nulls_and_count_repeats(spark):
     from climaframe import schema as S
 

@@ -14,11 +14,12 @@ SALTS = 32
 def _lowest_neighbour(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Join each edge (u, v) to the lowest neighbour ``m`` of u.
 
-    A hub's edges are dealt over ``SALTS`` join keys, so no task gets a whole hub.
+    A hub's edges are dealt over ``SALTS`` join keys, so no task gets a whole hub. The
+    salted side grows with the graph, so it is merged and never broadcast.
     """
     salted = lowest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int"))
-            .join(salted, ["u", "salt"]).select("u", "v", "m"))
+            .join(salted.hint("merge"), ["u", "salt"]).select("u", "v", "m"))
 
 
 def _signature(edges: DataFrame) -> tuple:

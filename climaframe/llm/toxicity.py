@@ -9,9 +9,12 @@ from dataclasses import dataclass
 from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from climaframe.llm.common import stage
 from climaframe.llm.languages import held_out
@@ -144,7 +147,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                  training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn the letter model from all of ``docs`` and the toxic signs from the labelled ones.
 
-    At most about ``training_rows`` labelled rows, a hash sample, teach signs. A word or
+    At most about ``training_rows`` labelled rows, a hash sample, teach signs; of copies that
+    differ little, one does, or every word of a much copied toxic text would be a sign. A word or
     stem becomes a sign if toxic texts have it so much more often than others that among
     all words and stems seen not one is expected to do so by chance. Without labels, or
     with labels of one kind only, no sign is learned.
@@ -167,7 +171,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
             [pa.array(names, pa.string()), pa.array([seen[0][s] for s in names], pa.int64()),
              pa.array([seen[1][s] for s in names], pa.int64())], ["sign", "clean", "toxic"])
 
-    found = stage(docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_toxic")
+    sample = (docs.select(key, F.col(text).alias("_text")).join(F.broadcast(chosen), key)
+              .withColumn("_copy", _copy_key(F.col("_text"))).dropDuplicates(["_copy", "_toxic"]))
+    found = stage(sample.select("_text", "_toxic")
              .mapInArrow(count, "sign string, clean long, toxic long")
              .groupBy("sign").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxicity-signs")
     summary = found.agg(F.count("*"), F.max(F.when(F.col("sign") == "", F.struct("clean", "toxic")))).first()
@@ -182,6 +188,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return ToxicityModel(letters, _unrelated([tuple(r) for r in telling.collect()], prior), prior)
 
 
+@F.pandas_udf(LongType())
+def _copy_key(texts: pd.Series) -> pd.Series:
+    """The smallest hash of a text's three-word shingles, which copies with small changes mostly share."""
+    def key(text: str | None) -> int:
+        words = (text or "").lower().split()
+        return min(xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))) >> 1
+
+    return texts.map(key)
+
+
 def _unrelated(telling: list[tuple[str, int, int, float]], prior: float) -> dict[str, float]:
     """Keep the strongest sign of every family of stems that begin alike.
 

@@ -16,7 +16,6 @@ spark-defaults.conf.
 from __future__ import annotations
 
 import argparse
-import hashlib
 import sys
 
 from pyspark.sql import functions as F
@@ -55,9 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         result = warehouse.document_report_export_job(spark, opts.input, opts.out)
     else:
         batches = [spark.read.parquet(path) for path in opts.batches]
-        # A batch is named by its path, so applying the same path again replaces itself.
-        ids = [hashlib.sha1(path.encode("utf-8")).hexdigest()[:16] for path in opts.batches]
-        merged = releases.upsert_releases(spark, batches, opts.store, opts.table, ids)
+        merged = releases.upsert_releases(spark, batches, opts.store, opts.table)
         result = merged.agg(F.count(F.lit(1)).alias("rows"),
                             F.countDistinct("iso_code", "year").alias("country_years"))
     result.show(100, truncate=False)

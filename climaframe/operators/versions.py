@@ -35,8 +35,7 @@ def latest_versions(df: DataFrame, keys: Sequence[str] = ("iso_code", "year"),
        includes the version, so an entity restated in every release spreads
        over many join keys.  AQE broadcasts the newest-version side only when
        its measured size is under the broadcast threshold and splits skewed
-       partitions otherwise.  The distinct rows feed both branches through one
-       reused exchange.
+       partitions otherwise.  That side scans only the key and version columns.
     """
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     rows = df.where(not_null).distinct()

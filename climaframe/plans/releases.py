@@ -5,9 +5,9 @@ versions and written as one partition ``batch_id=<id>`` of the store, and the
 current panel is the latest-version merge of all partitions.  Because the
 latest-version merge is associative, commutative and idempotent, the result
 does not depend on how releases were split into batches, on their order, or
-on a batch being applied twice; re-applying a batch id replaces only that
-partition (dynamic partition overwrite), so a restart after a stop ends in the
-same table.  ``compact`` folds the store into one merged panel table.
+on a batch being applied twice. A batch therefore gets a fresh id unless the
+caller names it; a named batch that is applied again replaces its own partition
+and no other.  ``compact`` folds the store into one merged panel table.
 
 Appending a batch costs the batch, not the panel: no existing data is read or
 rewritten until compaction.
@@ -15,10 +15,11 @@ rewritten until compaction.
 
 from __future__ import annotations
 
+import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from climaframe.operators.versions import latest_versions
 
@@ -36,16 +37,26 @@ def merge_releases(*frames: DataFrame) -> DataFrame:
     return latest_versions(union, ("iso_code", "year"), "released_at")
 
 
-def apply_release(batch: DataFrame, store_dir: str, batch_id: str | int) -> None:
-    """Append one release batch to the store, idempotently per ``batch_id``."""
-    reduced = merge_releases(batch).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-    (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(store_dir))
+def apply_release(batch: DataFrame, store_dir: str, batch_id: str | int | None = None) -> None:
+    """Add one release batch to the store.
+
+    Without ``batch_id`` the batch gets a fresh one, which is always safe. Name a batch
+    only to replace it later: an id used again drops the rows that it held before, also
+    when the new batch is empty. Ids consist of letters, digits, ``-`` and ``_``.
+    """
+    name = uuid.uuid4().hex if batch_id is None else str(batch_id)
+    if not re.fullmatch(r"[\w-]+", name, re.ASCII):
+        raise ValueError(f"not a batch id: {name!r}")
+    (merge_releases(batch).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{store_dir.rstrip('/')}/{BATCH_COLUMN}={name}"))
 
 
 def read_current(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current panel: the latest-version merge of every applied batch."""
-    stored = spark.read.parquet(store_dir).drop(BATCH_COLUMN)
+    """The current panel: the latest-version merge of every applied batch.
+
+    Columns that only some releases have are null in the rows of the others.
+    """
+    stored = spark.read.option("mergeSchema", "true").parquet(store_dir).drop(BATCH_COLUMN)
     return merge_releases(stored)
 
 
@@ -59,10 +70,10 @@ def upsert_releases(spark: SparkSession, batches: list[DataFrame], store_dir: st
                     table_dir: str, batch_ids: list[str] | None = None) -> DataFrame:
     """Apply ``batches`` in the given order, then write and return the merged panel table.
 
-    ``batch_ids`` name the batches in the store; a batch applied again under the
-    same id replaces only itself.  They default to the positions 0, 1, ...
+    ``batch_ids`` name the batches in the store, see ``apply_release``; by default each
+    gets a fresh id, so earlier batches of the store always stay.
     """
-    ids = batch_ids if batch_ids is not None else [str(i) for i in range(len(batches))]
+    ids = batch_ids if batch_ids is not None else [None] * len(batches)
     if len(ids) != len(batches):
         raise ValueError("one batch id per batch")
     for batch_id, batch in zip(ids, batches):

@@ -117,11 +117,15 @@ def _country_totals(w: Warehouse, year: int) -> DataFrame:
 
 
 def _mix_by_country(w: Warehouse, year: int) -> DataFrame:
+    return _mix(w.activity.where(F.col("ano") == year), w, "iso_code")
+
+
+def _mix(activity: DataFrame, w: Warehouse, *keys: str) -> DataFrame:
+    """Renewable and fossil consumption per ``keys``, each 0 when there is none."""
     cons = F.col("consumo")
     zero = F.lit(0.0)
-    return (w.activity.where(F.col("ano") == year)
-            .join(_energy_names(w).select("fonte_energia_id"), "fonte_energia_id")
-            .groupBy("iso_code")
+    return (activity.join(_energy_names(w).select("fonte_energia_id"), "fonte_energia_id")
+            .groupBy(*keys)
             .agg(F.sum(F.when(F.col("fonte_energia_id").isin(RENEWABLE_IDS), cons).otherwise(zero))
                  .alias("renovavel"),
                  F.sum(F.when(F.col("fonte_energia_id").isin(FOSSIL_IDS), cons).otherwise(zero))
@@ -203,6 +207,31 @@ def region_emission_series(w: Warehouse) -> DataFrame:
             .orderBy("regiao", "ano"))
 
 
+def region_energy_series(w: Warehouse) -> DataFrame:
+    """Renewable and fossil consumption per region name and year, over all years.
+
+    Nuclear and other renewables count in neither sum; a region and year that has nothing
+    else still appears, with two zeros. Facts are summed per country before the joins.
+    """
+    per_code = (_mix(w.activity, w, "iso_code", "ano")
+                .join(_countries(w), "iso_code").join(_regions(w), "regiao_code"))
+    return (per_code.groupBy("regiao", "ano")
+            .agg(F.sum("renovavel").alias("consumo_renovavel"), F.sum("nao_renovavel").alias("consumo_nao_renovavel"))
+            .orderBy("regiao", "ano"))
+
+
+def energy_intensity_series(w: Warehouse) -> DataFrame:
+    """Per country code, year and GDP value: consumption over all energy sources per unit of GDP.
+
+    Where the panels disagree on GDP, each value gives a row. The ratio is null if GDP is 0.
+    """
+    totals = w.activity.groupBy("iso_code", "ano").agg(F.sum("consumo").alias("total_consumo"))
+    return (totals.join(w.gdp, ["iso_code", "ano"]).join(_countries(w), "iso_code")
+            .select("iso_code", "pais", "ano", "total_consumo", "pib",
+                    F.try_divide("total_consumo", "pib").alias("intensidade_energia"))
+            .orderBy("iso_code", "ano", "pib"))
+
+
 def source_emission_series(w: Warehouse) -> DataFrame:
     """Total emissions per pollutant source and year over every fact, with or
     without a country row."""
@@ -400,6 +429,14 @@ def region_emission_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_emission_series(Warehouse.from_folder(spark, data_dir))
 
 
+def region_energy_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_energy_series(Warehouse.from_folder(spark, data_dir))
+
+
+def energy_intensity_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_intensity_series(Warehouse.from_folder(spark, data_dir))
+
+
 def emission_reduction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return emission_reduction(Warehouse.from_folder(spark, data_dir))
 

@@ -11,6 +11,8 @@ test suite compares each builder with them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,23 +141,43 @@ def build_trade_emissions(co2_cur: DataFrame) -> DataFrame:
                     F.col("consumption_co2").alias("consumo_co2")))
 
 
-def build_pollutant_emissions(co2_cur: DataFrame) -> DataFrame:
-    """Seven (annual, cumulative) source column pairs to one row per country,
-    source and year; rows need both values, zeros and negatives stay.
+# Source id -> annual column and, where there is one, running-total column.
+PollutantColumns = Mapping[int, tuple[str, str | None]]
+
+DECLARED_POLLUTANT_COLUMNS: PollutantColumns = {i: (annual, total) for i, _, annual, total in S.POLLUTANT_SOURCES}
+
+# The declared Land Use Change column is the total including land use, which counts fossil
+# emissions again in a sum over sources; this mapping reads land-use emissions alone.
+SEPARATE_POLLUTANT_COLUMNS: PollutantColumns = {**DECLARED_POLLUTANT_COLUMNS, 7: ("land_use_change_co2", None)}
 
-    One generator per panel row; no join, no shuffle.
+
+def build_pollutant_emissions(co2_cur: DataFrame,
+                              columns: PollutantColumns = DECLARED_POLLUTANT_COLUMNS) -> DataFrame:
+    """Source columns to one row per country, source and year; zeros and negatives stay.
+
+    ``columns`` maps each source to its columns. A row needs the annual value and, if one
+    is mapped, the running total; without one ``emissao_cumulativa`` is null. A mapped
+    column that the panel lacks fails. One generator per panel row; no join, no shuffle.
     """
     families = [
-        {"fonte_poluente_id": F.lit(i).cast("int"), "emissao": annual, "emissao_cumulativa": cumulative}
-        for i, _, annual, cumulative in S.POLLUTANT_SOURCES
+        {"fonte_poluente_id": F.lit(i).cast("int"), "emissao": annual,
+         "emissao_cumulativa": F.col(total) if total else typed_null("double"), "_mapped": F.lit(total is not None)}
+        for i, (annual, total) in columns.items()
     ]
     long = unpivot_families(
         co2_cur, ["iso_code", F.lit(S.CO2_GAS_ID).cast("int").alias("gas_id"), F.col("year").alias("ano")],
         families)
-    return (long.where(F.col("emissao").isNotNull() & F.col("emissao_cumulativa").isNotNull())
+    return (long.where(F.col("emissao").isNotNull() & (~F.col("_mapped") | F.col("emissao_cumulativa").isNotNull()))
             .select("iso_code", "gas_id", "fonte_poluente_id", "ano", "emissao", "emissao_cumulativa"))
 
 
+def build_temperature_change(co2_cur: DataFrame) -> DataFrame:
+    """Warming that each country's CO2 has caused, one row per current row that states it."""
+    return (co2_cur.where(F.col("temperature_change_from_co2").isNotNull())
+            .select("iso_code", F.lit(S.CO2_GAS_ID).cast("int").alias("gas_id"), F.col("year").alias("ano"),
+                    F.col("temperature_change_from_co2").alias("mudanca_temp")))
+
+
 def build_energy_activity(energy_cur: DataFrame) -> DataFrame:
     """Nine sources' production, generation and consumption to one row per
     country, source and year with a non-null consumption."""
@@ -253,6 +275,16 @@ def build_pollutant_emissions_job(spark: SparkSession, data_dir: str) -> DataFra
     return build_pollutant_emissions(current_co2_job(spark, data_dir))
 
 
+def pollutant_emissions_mapped_job(spark: SparkSession, data_dir: str,
+                                   columns: PollutantColumns = SEPARATE_POLLUTANT_COLUMNS) -> DataFrame:
+    """Pollutant facts whose sources can be summed without counting fossil emissions twice."""
+    return build_pollutant_emissions(current_rows(read_input(spark, data_dir, "co2_panel")), columns)
+
+
+def build_temperature_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_temperature_change(current_rows(read_input(spark, data_dir, "co2_panel")))
+
+
 def build_energy_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_energy_activity(current_energy_job(spark, data_dir))
 

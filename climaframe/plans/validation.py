@@ -9,6 +9,9 @@ are aggregated (partially, map-side) before any join.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,24 +52,15 @@ def build_warehouse_tables(raw_co2: DataFrame, raw_energy: DataFrame, region_map
             for t in S.WAREHOUSE_TABLES}
 
 
-def _key_text(columns) -> F.Column:
-    """One text value per key: equal keys give equal text, distinct keys distinct
-    text (a JSON object; a null part is simply absent, the same for every row)."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]))
-
-
 def _primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, violations) for every table: rows whose key occurs more than once.
 
-    All tables' keys go through one grouped aggregate, partially aggregated
-    before the shuffle, instead of one aggregate per table.
+    Each table is grouped by its own typed key columns; only the counts are united.
     """
-    keys = None
-    for t in S.WAREHOUSE_TABLES:
-        part = tables[t.name].select(F.lit(t.name).alias("table_name"), _key_text(t.primary_key).alias("k"))
-        keys = part if keys is None else keys.unionByName(part)
-    counted = keys.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("n"))
-    return (counted.where(F.col("n") > 1).groupBy("table_name").agg(F.sum("n").alias("violations")))
+    counts = [tables[t.name].groupBy(*t.primary_key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+              .agg(F.sum("n").alias("violations")).select(F.lit(t.name).alias("table_name"), "violations")
+              for t in S.WAREHOUSE_TABLES]
+    return reduce(lambda a, b: a.unionByName(b), counts)
 
 
 def _foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -162,7 +156,7 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Null counts of every required column."""
-    return (constraint_report(tables).where(F.col("check") == "not_null")
+    return (_cell_violations(tables).where(F.col("check") == "not_null")
             .select("table_name", F.col("columns").alias("column_name"), F.col("violations").alias("nulls")))
 
 
@@ -170,7 +164,7 @@ def domain_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Over-long strings of every length-limited column."""
     limits = F.create_map(*[x for t in S.WAREHOUSE_TABLES for c in t.limited_columns
                             for x in (F.lit(f"{t.name}.{c.name}"), F.lit(c.max_length))])
-    return (constraint_report(tables).where(F.col("check") == "domain")
+    return (_cell_violations(tables).where(F.col("check") == "domain")
             .select("table_name", F.col("columns").alias("column_name"),
                     limits[F.concat_ws(".", "table_name", "columns")].cast("int").alias("max_length"),
                     "violations"))
@@ -186,12 +180,13 @@ def _inputs(spark: SparkSession, data_dir: str):
             read_input(spark, data_dir, "region_map"))
 
 
-def staged_warehouse_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build the 13 tables once and stage them under the shared checkpoint folder,
-    so the many constraint checks read compact Parquet instead of rebuilding."""
+def staged_warehouse_tables(spark: SparkSession, data_dir: str,
+                            names: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """Build the 13 tables and stage those that are read more than once (``names``, default
+    all) under the shared checkpoint folder, so checks don't rebuild them."""
     from climaframe.plans.warehouse import materialize_warehouse
 
-    return materialize_warehouse(*_inputs(spark, data_dir), scratch_path(spark, "validation-tables"))
+    return materialize_warehouse(*_inputs(spark, data_dir), scratch_path(spark, "validation-tables"), names)
 
 
 def warehouse_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,11 +194,11 @@ def warehouse_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return not_null_report(staged_warehouse_tables(spark, data_dir))
+    return not_null_report(staged_warehouse_tables(spark, data_dir, ()))
 
 
 def check_domain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return domain_report(staged_warehouse_tables(spark, data_dir))
+    return domain_report(staged_warehouse_tables(spark, data_dir, ()))
 
 
 def check_primary_key_job(spark: SparkSession, data_dir: str) -> DataFrame:

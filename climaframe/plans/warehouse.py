@@ -12,7 +12,7 @@ stored table untouched; a rerun rebuilds the same tables.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from climaframe.session import checkpoint_root, scratch_path
 from climaframe.sources.files import (
     read_csv_by_name,
     read_documents,
+    read_warehouse,
     stage_tables,
     write_csv,
     write_documents,
@@ -48,8 +49,8 @@ EXPORT_SCHEMA = "report string, rows bigint, ok boolean"
 
 
 def materialize_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame,
-                          staging_dir: str) -> dict[str, DataFrame]:
-    """Build and stage all 13 tables.
+                          staging_dir: str, names: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """Build all 13 tables and stage those in ``names`` (default: all that are derived).
 
     The current panels are staged first, so the latest-version selection runs
     once per panel rather than once per table built from it.
@@ -59,8 +60,8 @@ def materialize_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map:
     built = build_warehouse_tables(raw_co2, raw_energy, region_map,
                                    panels["co2_current"], panels["energy_current"])
     # The fixed lookups and the empty table are literals; only derived tables are staged.
-    derived = {n: df for n, df in built.items() if n not in CONSTANT_TABLES}
-    staged = stage_tables(derived, staging_dir)
+    derived = {n: df for n, df in built.items() if n not in CONSTANT_TABLES and (names is None or n in names)}
+    staged = stage_tables(derived, staging_dir) if derived else {}
     return {n: staged.get(n, built[n]) for n in built}
 
 
@@ -107,6 +108,9 @@ def default_location(spark: SparkSession, name: str) -> str:
 
 ReportFn = Callable[[], DataFrame]
 
+# Derived tables that the warehouse reports read.
+REPORT_TABLES = ("paises", "regiao", "emissao_poluentes", "atividades_energia")
+
 
 def export_reports(spark: SparkSession, reports: dict[str, ReportFn], out_dir: str) -> DataFrame:
     """Run each report and save it as one header CSV at ``<out_dir>/<report>``.
@@ -129,6 +133,42 @@ def export_reports(spark: SparkSession, reports: dict[str, ReportFn], out_dir: s
     return literal_table(spark, _schema(EXPORT_SCHEMA), results)
 
 
+def _session_over(spark: SparkSession, warehouse_dir: str) -> SparkSession:
+    """A session of its own in which every stored warehouse table is a view under its name."""
+    session = spark.newSession()
+    for name, table in read_warehouse(session, warehouse_dir).items():
+        table.createOrReplaceTempView(name)
+    return session
+
+
+def run_saved_reports(spark: SparkSession, warehouse_dir: str, files: dict[str, str], out_dir: str,
+                      parameters: dict[str, object] | None = None) -> DataFrame:
+    """Run the SQL text saved in each of ``files`` (report name -> path) on the stored warehouse.
+
+    A text names the tables as stored and may use named parameters (``:ano``). Results are
+    saved like those of ``export_reports``, which also gives the returned summary: a broken
+    report is recorded and the rest still run.
+    """
+    session = _session_over(spark, warehouse_dir)
+
+    def report(path: str) -> ReportFn:
+        return lambda: session.sql(spark.read.text(path, wholetext=True).first()[0], args=parameters or {})
+
+    return export_reports(spark, {name: report(path) for name, path in files.items()}, out_dir)
+
+
+def extract_table(spark: SparkSession, warehouse_dir: str, source: str, out_dir: str) -> DataFrame:
+    """Save a stored table, or the result of a query over the stored tables, as CSV and return it.
+
+    ``source`` is a table name or SQL text. An earlier extract at ``out_dir`` is replaced;
+    the returned rows are read back from the files.
+    """
+    session = _session_over(spark, warehouse_dir)
+    result = session.table(source) if source in S.TABLES else session.sql(source)
+    write_csv(result, out_dir)
+    return read_csv_by_name(spark, out_dir, result.schema)
+
+
 def warehouse_reports(w: R.Warehouse) -> dict[str, ReportFn]:
     """The five warehouse reports with their default parameters."""
     return {
@@ -188,8 +228,26 @@ def warehouse_refresh_job(spark: SparkSession, data_dir: str, warehouse_dir: str
                              warehouse_dir or default_location(spark, "warehouse"))
 
 
+COUNTRY_TRADE_SQL = """
+SELECT e.iso_code, p.nome AS pais, e.ano, e.comercio_co2, e.consumo_co2
+FROM emissao_comercio e JOIN paises p ON p.iso_code = e.iso_code"""
+
+
+def store_built_tables(spark: SparkSession, data_dir: str) -> str:
+    """Store all 13 tables as built, unchecked, in a fresh folder and return it."""
+    folder = scratch_path(spark, "built-tables")
+    tables = materialize_warehouse(*_inputs(spark, data_dir), folder)
+    write_tables({name: tables[name] for name in CONSTANT_TABLES}, folder, partitioned=False)
+    return folder
+
+
+def table_extract_job(spark: SparkSession, data_dir: str, source: str = COUNTRY_TRADE_SQL) -> DataFrame:
+    """By default, trade emissions with the names of their countries."""
+    return extract_table(spark, store_built_tables(spark, data_dir), source, default_location(spark, "extracts/table"))
+
+
 def sql_report_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    staged = materialize_warehouse(*_inputs(spark, data_dir), scratch_path(spark, "report-tables"))
+    staged = materialize_warehouse(*_inputs(spark, data_dir), scratch_path(spark, "report-tables"), REPORT_TABLES)
     return export_reports(spark, warehouse_reports(R.Warehouse.from_tables(staged)),
                           out_dir or default_location(spark, "reports/warehouse"))
 
@@ -202,5 +260,6 @@ def document_report_export_job(spark: SparkSession, data_dir: str, out_dir: str
 
 def country_document_refresh_job(spark: SparkSession, data_dir: str,
                                  collection_dir: str | None = None) -> DataFrame:
-    tables = materialize_warehouse(*_inputs(spark, data_dir), scratch_path(spark, "document-tables"))
+    tables = materialize_warehouse(*_inputs(spark, data_dir), scratch_path(spark, "document-tables"),
+                                   (*REPORT_TABLES, "indicadores_economicos"))
     return refresh_documents(tables, collection_dir or default_location(spark, "country_documents"))

@@ -4,6 +4,7 @@ collections and warehouse tables stored as Parquet."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,13 @@ CSV_OPTIONS: dict[str, str] = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Reading only: a quoted field may hold line breaks, and with a null marker that never
+# occurs a quoted empty string stays text while an empty field is null.
+CSV_READ_OPTIONS: dict[str, str] = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\u0000", "inferSchema": "false"}
+
+# Files with line breaks in fields are read by one task each, so their size is bounded.
+CSV_ROWS_PER_FILE = 1_000_000
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as UTF-8 CSV with a header, replacing ``path``.
@@ -34,7 +42,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     small, already aggregated results (a report), since one task writes it.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    bound = {} if single_file else {"maxRecordsPerFile": str(CSV_ROWS_PER_FILE)}
+    out.write.mode("overwrite").options(**CSV_OPTIONS, **bound).csv(path)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,11 +56,7 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """
     from climaframe.sources.panels import select_declared
 
-    # With an empty null marker Spark's reader would also turn a quoted empty
-    # string ("") into null; a marker that never occurs keeps "" as text while an
-    # empty field still reads as null.
-    text = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000")
-            .option("inferSchema", "false").csv(path))
+    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     return select_declared(text, schema)
 
 
@@ -59,11 +64,17 @@ def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Bulk-load header CSV into ``schema`` by position.
 
     The header line is skipped, an empty field is null, and any field that does
-    not parse as its type fails the whole load (``FAILFAST``): the action raises
-    and no rows are returned.
+    not parse as its type fails the whole load: every action raises, whichever columns
+    it reads, and no rows are returned.
     """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    text = (spark.read.schema(as_text).options(**CSV_READ_OPTIONS)
             .option("enforceSchema", "true").option("mode", "FAILFAST").csv(path))
+    typed = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in schema.fields}
+    bad = reduce(lambda a, b: a | b, [F.col(f"`{n}`").isNotNull() & value.isNull() for n, value in typed.items()])
+    checked = text.where(F.when(bad, F.raise_error(F.lit("a field does not parse as its declared type")).cast("boolean"))
+                         .otherwise(F.lit(True)))
+    return checked.select(*[value.alias(n) for n, value in typed.items()])
 
 
 # ---------------------------------------------------------------------------
@@ -74,11 +85,11 @@ def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def write_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole collection at ``path`` with ``docs``.
 
-    Documents are sorted by ``_id`` within each file, so Parquet row-group
+    Each file covers its own range of ``_id`` and is sorted by it, so Parquet
     statistics let a key lookup skip most of the collection.  ``fmt`` may be
     ``parquet`` or ``json`` (JSON Lines).
     """
-    ordered = docs.select(*S.DOCUMENT_SCHEMA.fieldNames()).sortWithinPartitions("_id")
+    ordered = docs.select(*S.DOCUMENT_SCHEMA.fieldNames()).repartitionByRange("_id").sortWithinPartitions("_id")
     ordered.write.mode("overwrite").format(fmt).save(path)
 
 
@@ -108,7 +119,9 @@ def write_table(df: DataFrame, root: str, name: str, partitioned: bool = True) -
     table = S.TABLES.get(name)
     layout = table.partition_columns if (table and partitioned) else ()
     parts = [c for c in layout if c in df.columns]
-    writer = (df.hint("rebalance", *parts) if parts else df).write.mode("overwrite")
+    # Static overwrite also removes the years that the new table lacks, whatever the session says.
+    writer = ((df.hint("rebalance", *parts) if parts else df).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static"))
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(table_path(root, name))

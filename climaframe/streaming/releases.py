@@ -2,11 +2,11 @@
 
 Rows arrive in any order; an older version arriving after a newer one must
 not replace it.  Each micro-batch is reduced to its own latest versions and
-appended to a merge-on-read store (``plans.releases``) under its batch id, so:
+appended to a merge-on-read store (``plans.releases``) under a fresh id, so:
 
-* the streaming checkpoint records which files each batch read, and a batch
-  replayed after a restart overwrites exactly its own partition: no row is lost
-  or counted twice;
+* the streaming checkpoint records which files each batch read, and the merge drops
+  what a batch replayed after a restart repeats: no row is lost or counted twice, also
+  when several streams, or a stream with a new checkpoint, feed one store;
 * a late, older row lands in the store but never wins the latest-version merge;
 * a micro-batch costs its own size; nothing already stored is rewritten.
 
@@ -46,7 +46,7 @@ def ingest_release_stream(stream: DataFrame, store_dir: str, checkpoint_dir: str
     otherwise it runs on a ``processing_time`` trigger.  Returns the query.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_release(batch, store_dir, batch_id)
+        apply_release(batch, store_dir)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -71,8 +71,10 @@ def run_release_stream(spark: SparkSession, directory: str, schema: T.StructType
     query.awaitTermination()
     try:
         return read_current(spark, store_dir)
-    except AnalysisException:
-        # No batch has been applied yet, so the store holds no files.
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has been applied yet, so the store does not exist.
         return literal_table(spark, schema, [])
 
 

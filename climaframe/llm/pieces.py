@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from climaframe.sources.panels import read_input
 
 SPACE = "▁"  # how pieces write a space
-CACHED = 300_000  # units whose segmentation a task remembers
+CACHED = 250_000  # units in each of the two generations that a task remembers
 UNKNOWN = 10.0  # a character without a piece scores this much below the worst piece
 
 
@@ -31,9 +32,11 @@ class Pieces:
     units: str
     longest: int = field(init=False)
     unknown: float = field(init=False)
+    begun: dict[str, tuple | tuple[int, float]] = field(init=False)  # also has () for beginnings of pieces
 
     def __post_init__(self):
         self.longest = max(map(len, self.ids), default=1)
+        self.begun = {p[:n]: () for p in self.ids for n in range(1, len(p))} | self.ids
         self.unknown = min((score for _, score in self.ids.values()), default=0.0) - UNKNOWN
 
 
@@ -116,20 +119,54 @@ def segmentations(unit: str, pieces: Pieces, n_best: int) -> list[tuple[float, t
     return found_paths
 
 
+def best_and_loss(unit: str, pieces: Pieces) -> tuple[bytes, float, float]:
+    """Ids of the best segmentation as bytes, its score, and how much less the second best scores.
+
+    One Viterbi pass that keeps the two best scores up to each position.
+    """
+    find, size, none = pieces.begun.get, len(unit), float("-inf")
+    best, second = [0.0] + [none] * size, [none] * (size + 1)
+    back: list = [None] * (size + 1)
+    for start in range(size):
+        here, other, end = best[start], second[start], start + 1
+        found = find(unit[start:end])
+        if not found:  # the character itself is no piece
+            codes = tuple(pieces.byte_ids[b] for b in unit[start].encode("utf-8", "surrogatepass"))
+            edges = [(end, codes, pieces.unknown)]
+        else:
+            edges = []
+        while found is not None:  # as long as some piece begins like this
+            if found:
+                edges.append((end, found[:1], found[1]))
+            end += 1
+            found = find(unit[start:end]) if end <= size else None
+        for end, codes, gain in edges:
+            score = here + gain
+            if score > best[end]:
+                second[end] = max(best[end], other + gain)
+                best[end], back[end] = score, (start, codes)
+            elif score > second[end]:
+                second[end] = score
+    ids, at = [], len(unit)
+    while at:
+        at, codes = back[at]
+        ids.extend(codes[::-1])
+    return array("i", ids[::-1]).tobytes(), best[-1], best[-1] - second[-1]
+
+
 class Encoder:
     """Encodes whole texts unit by unit and remembers the units seen."""
 
     def __init__(self, pieces: Pieces, n_best: int):
         self.pieces, self.n_best, self.find = pieces, n_best, re.compile(pieces.units, re.S).findall
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.older: dict[str, tuple[bytes, float, float]] = {}  # units seen before those of ``known``
 
     def _unit(self, unit: str) -> tuple[bytes, float, float]:
         """Ids as bytes, score, and what the second-best segmentation loses."""
-        ways = segmentations(unit, self.pieces, min(self.n_best, 2))
-        loss = ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf")
         if len(self.known) >= CACHED:
-            self.known.clear()
-        self.known[unit] = entry = (np.array(ways[0][1], np.int32).tobytes(), ways[0][0], loss)
+            self.older, self.known = self.known, {}
+        self.known[unit] = entry = self.older.pop(unit, None) or best_and_loss(unit, self.pieces)
         return entry
 
     def encode(self, text: str) -> tuple[bytes, list[dict]]:

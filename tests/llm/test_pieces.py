@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from climaframe.llm.pieces import Encoder, Pieces, decode_ids, encode_texts, load_pieces, segmentations
+from climaframe.llm.pieces import Encoder, Pieces, best_and_loss, decode_ids, encode_texts, load_pieces, segmentations
 
 TEXTS = [None, "", " ", "a", "  two  spaces ", "line\nbreak\t\r\n", "漢字 é ² m². x_1", "▁ is a sign", "\u0000﷐", "🙂" * 3,
          "a" * 3_000, "word " * 20_000, "Ends here. "]
@@ -33,6 +33,8 @@ def test_the_best_segmentations_come_in_order():
         want = sorted(all_ways(unit, own), reverse=True)[:6]
         got = [(round(score, 9), ids) for score, ids in segmentations(unit, own, 6)]
         assert [s for s, _ in got] == pytest.approx([s for s, _ in want])
+        _, score, loss = best_and_loss(unit, own)
+        assert (score, score - loss) == pytest.approx((want[0][0], want[1][0] if len(want) > 1 else float("-inf")))
         assert len(set(got)) == len(want) and {i for _, i in got} <= {i for _, i in all_ways(unit, own)}
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 from climaframe.sources.panels import read_input
 
 SPACE = "▁"  # how pieces write a space
-CACHED = 250_000  # units in each of the two generations that a task remembers
+CACHED = 500_000  # units from which a task forgets those it has seen
+TEXTS_AT_ONCE = 500
+UNITS_AT_ONCE = 20_000
 UNKNOWN = 10.0  # a character without a piece scores this much below the worst piece
 
 
 @dataclass
 class Pieces:
     """``ids``: piece with plain spaces -> (id, score); ``data``: the bytes of each id;
-    ``units``: cuts a text where no piece can cross."""
+    ``units``: cuts a text where no piece can cross.
+
+    The beginnings of pieces form a tree. ``steps`` has its sorted steps, node << 21 | next
+    character, and ``nodes`` where each leads; ``node_ids`` has the piece that ends at a
+    node, or -1, and ``node_scores`` its score.
+    """
 
     ids: dict[str, tuple[int, float]]
     data: list[bytes]
@@ -32,12 +39,20 @@ class Pieces:
     units: str
     longest: int = field(init=False)
     unknown: float = field(init=False)
-    begun: dict[str, tuple | tuple[int, float]] = field(init=False)  # also has () for beginnings of pieces
+    steps: np.ndarray = field(init=False)
+    nodes: np.ndarray = field(init=False)
+    node_ids: np.ndarray = field(init=False)
+    node_scores: np.ndarray = field(init=False)
 
     def __post_init__(self):
         self.longest = max(map(len, self.ids), default=1)
-        self.begun = {p[:n]: () for p in self.ids for n in range(1, len(p))} | self.ids
         self.unknown = min((score for _, score in self.ids.values()), default=0.0) - UNKNOWN
+        begun = ["", *sorted({p[:n] for p in self.ids for n in range(1, len(p) + 1)})]
+        number = {p: k for k, p in enumerate(begun)}
+        steps = np.array([number[p[:-1]] << 21 | ord(p[-1]) for p in begun[1:]], dtype=np.int64)
+        order = np.argsort(steps)
+        self.steps, self.nodes = steps[order], order + 1
+        self.node_ids, self.node_scores = map(np.array, zip(*[self.ids.get(p, (-1, 0.0)) for p in begun]))
 
 
 def _unit_pattern(pieces: list[str]) -> str:
@@ -119,39 +134,92 @@ def segmentations(unit: str, pieces: Pieces, n_best: int) -> list[tuple[float, t
     return found_paths
 
 
-def best_and_loss(unit: str, pieces: Pieces) -> tuple[bytes, float, float]:
-    """Ids of the best segmentation as bytes, its score, and how much less the second best scores.
+def _edges(points: np.ndarray, ends: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, ...]:
+    """All pieces within units, as (first character, length, id, score).
 
-    One Viterbi pass that keeps the two best scores up to each position.
+    ``ends`` has the end of each character's unit. A character that is no piece gets the id
+    -1 - its code point.
     """
-    find, size, none = pieces.begun.get, len(unit), float("-inf")
-    best, second = [0.0] + [none] * size, [none] * (size + 1)
-    back: list = [None] * (size + 1)
-    for start in range(size):
-        here, other, end = best[start], second[start], start + 1
-        found = find(unit[start:end])
-        if not found:  # the character itself is no piece
-            codes = tuple(pieces.byte_ids[b] for b in unit[start].encode("utf-8", "surrogatepass"))
-            edges = [(end, codes, pieces.unknown)]
-        else:
-            edges = []
-        while found is not None:  # as long as some piece begins like this
-            if found:
-                edges.append((end, found[:1], found[1]))
-            end += 1
-            found = find(unit[start:end]) if end <= size else None
-        for end, codes, gain in edges:
-            score = here + gain
-            if score > best[end]:
-                second[end] = max(best[end], other + gain)
-                best[end], back[end] = score, (start, codes)
-            elif score > second[end]:
-                second[end] = score
-    ids, at = [], len(unit)
-    while at:
-        at, codes = back[at]
-        ids.extend(codes[::-1])
-    return array("i", ids[::-1]).tobytes(), best[-1], best[-1] - second[-1]
+    known, found = np.zeros(len(points), dtype=bool), []
+    first = at = np.arange(len(points))
+    node = np.zeros(len(points), dtype=np.int64)
+    while len(first) and len(pieces.steps):
+        step = node << 21 | points[at]
+        k = np.minimum(np.searchsorted(pieces.steps, step), len(pieces.steps) - 1)
+        on = pieces.steps[k] == step
+        first, at, node = first[on], at[on] + 1, pieces.nodes[k[on]]
+        whole = pieces.node_ids[node] >= 0
+        found.append((first[whole], (at - first)[whole], pieces.node_ids[node[whole]], pieces.node_scores[node[whole]]))
+        if len(found) == 1:
+            known[first[whole]] = True
+        inside = at < ends[first]
+        first, at, node = first[inside], at[inside], node[inside]
+    other = np.flatnonzero(~known)
+    found.append((other, np.ones_like(other), -1 - points[other], np.full(len(other), pieces.unknown)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _with_bytes(ids: np.ndarray, sizes: np.ndarray, byte_ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each negative id, a character without a piece, by the ids of its UTF-8 bytes."""
+    other = ids < 0
+    if not other.any():
+        return ids, sizes
+    points = np.where(other, -1 - ids, 0)
+    width = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
+    data = points[other].astype(np.uint32).tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+    spread = np.repeat(ids, width)
+    spread[np.repeat(other, width)] = np.array(byte_ids)[np.frombuffer(data, np.uint8)]
+    return spread, np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=width, minlength=len(sizes)).astype(np.int64)
+
+
+def best_segmentations(units: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The best segmentation of every unit, none of them empty.
+
+    Returns all ids in one row, their number in each unit, each unit's score, and how much
+    less its second-best segmentation scores. One Viterbi pass keeps the two best scores up
+    to each position; all units advance together.
+    """
+    points = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    lengths = np.fromiter(map(len, units), np.int64, len(units))
+    ends = np.cumsum(lengths)
+    start, length, codes, gains = _edges(points, np.repeat(ends, lengths), pieces)
+    place = np.arange(len(points)) - np.repeat(ends - lengths, lengths)
+    order = np.argsort(place[start], kind="stable")
+    cuts = np.cumsum(np.bincount(place[start]))
+    tail = start + np.repeat(np.arange(len(units)), lengths)[start]  # a unit has one position more than characters
+    start, head, codes, gains = tail[order], (tail + length)[order], codes[order], gains[order]
+
+    last = ends + np.arange(len(units))
+    origin = last - lengths
+    best, second = np.full((2, len(points) + len(units)), -np.inf)
+    came = np.zeros(len(best), dtype=np.int64)
+    best[origin] = 0.0
+    for a, b in zip([0, *cuts], cuts):  # edges from one place on lead to different positions
+        to, score, other = head[a:b], best[start[a:b]] + gains[a:b], second[start[a:b]] + gains[a:b]
+        old = best[to]
+        wins = score > old
+        second[to] = np.maximum(second[to], np.where(wins, np.maximum(old, other), score))
+        best[to] = np.where(wins, score, old)
+        came[to[wins]] = np.arange(a, b)[wins]
+
+    path, at, unit = [], last, np.arange(len(units))
+    while len(at):
+        path.append((unit, codes[came[at]]))
+        at = start[came[at]]
+        going = at > origin[unit]
+        at, unit = at[going], unit[going]
+    owner, ids = (np.concatenate(side[::-1]) for side in zip(*path))
+    order = np.argsort(owner, kind="stable")
+    ids, sizes = _with_bytes(ids[order], np.bincount(owner, minlength=len(units)), pieces.byte_ids)
+    return ids.astype(np.int32), sizes, best[last], best[last] - second[last]
+
+
+class Numbers(dict):
+    """Numbers its keys from 0 as they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 class Encoder:
@@ -159,38 +227,66 @@ class Encoder:
 
     def __init__(self, pieces: Pieces, n_best: int):
         self.pieces, self.n_best, self.find = pieces, n_best, re.compile(pieces.units, re.S).findall
-        self.known: dict[str, tuple[bytes, float, float]] = {}
-        self.older: dict[str, tuple[bytes, float, float]] = {}  # units seen before those of ``known``
-
-    def _unit(self, unit: str) -> tuple[bytes, float, float]:
-        """Ids as bytes, score, and what the second-best segmentation loses."""
-        if len(self.known) >= CACHED:
-            self.older, self.known = self.known, {}
-        self.known[unit] = entry = self.older.pop(unit, None) or best_and_loss(unit, self.pieces)
-        return entry
-
-    def encode(self, text: str) -> tuple[bytes, list[dict]]:
-        """Best ids, and the ``n_best`` segmentations as changes to them.
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = Numbers()
+        self.ways: dict[str, list] = {}
+        self.ids, self.sizes, self.scores, self.losses = np.zeros(0, np.int32), *np.zeros((1, 0), np.int64), *np.zeros((2, 0))
+
+    def _number(self, units: list[str]) -> np.ndarray:
+        """The number of each unit, once those not seen before are segmented."""
+        if len(self.known) > CACHED:
+            self._forget()
+        before = len(self.known)
+        numbers = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        new = list(islice(self.known, before, None))
+        found = [best_segmentations(new[i:i + UNITS_AT_ONCE], self.pieces) for i in range(0, len(new), UNITS_AT_ONCE)]
+        self.ids, self.sizes, self.scores, self.losses = map(
+            np.concatenate, zip((self.ids, self.sizes, self.scores, self.losses), *found))
+        return numbers
+
+    def _others(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
+        """What each of the next best segmentations of a unit loses, and its ids."""
+        if unit not in self.ways:
+            k = self.known[unit]
+            end = int(self.sizes[:k + 1].sum())
+            best = tuple(self.ids[end - self.sizes[k]:end].tolist())
+            found = segmentations(unit, self.pieces, self.n_best)
+            self.ways[unit] = [(found[0][0] - s, ids) for s, ids in found if ids != best][:self.n_best - 1]
+        return self.ways[unit]
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[list[dict] | None]]:
+        """Best ids of all texts in one row, the offsets of each text in it, and for each text
+        its ``n_best`` segmentations as changes to them.
 
         Units are independent, so the n best of a text change at most n - 1 units: those
         whose second-best way loses least.
         """
-        units = self.find(" " + text) if text else []
-        known = self.known
-        entries = [known.get(u) or self._unit(u) for u in units]
-        score = sum(e[1] for e in entries)
-        ways: list[tuple[float, list]] = [(0.0, [])]
-        if self.n_best > 1:
-            losses = [e[2] for e in entries]
-            for k in heapq.nsmallest(self.n_best - 1, range(len(units)), key=losses.__getitem__):
-                first, *others = segmentations(units[k], self.pieces, self.n_best)
-                options = [(0.0, []), *((first[0] - s, [(k, ids)]) for s, ids in others)]
-                ways = heapq.nsmallest(self.n_best, ((a + b, x + y) for a, x in ways for b, y in options), key=lambda w: w[0])
-        changed = {k for _, changes in ways for k, _ in changes}
-        start = {k: sum(len(e[0]) for e in entries[:k]) // 4 for k in changed}
-        return b"".join([e[0] for e in entries]), [
-            {"score": score - loss, "changes": [{"start": start[k], "length": len(entries[k][0]) // 4, "ids": list(ids)}
-                                                for k, ids in sorted(changes)]} for loss, changes in ways]
+        cut = [self.find(" " + t) if t else [] for t in texts]
+        units = list(chain.from_iterable(cut))
+        number = self._number(units)
+        sizes, losses = self.sizes[number], self.losses[number]
+        first = np.cumsum([0, *map(len, cut)])
+        begin = np.cumsum(np.append(0, sizes))  # of each unit's ids in the result
+        source = (np.cumsum(self.sizes) - self.sizes)[number]
+        ids = self.ids[np.repeat(source - begin[:-1], sizes) + np.arange(begin[-1])]
+        scores = np.cumsum(np.append(0.0, self.scores[number]))[first]
+
+        n_best: list[list[dict] | None] = []
+        for text, a, b, score in zip(texts, first, first[1:], np.diff(scores).tolist()):
+            if text is None:
+                n_best.append(None)
+                continue
+            ways: list[tuple[float, list]] = [(0.0, [])]
+            n = min(self.n_best - 1, int(b - a))
+            for k in (a + np.argpartition(losses[a:b], n - 1)[:n]).tolist() if n else []:
+                options = [(0.0, []), *((loss, [(k, other)]) for loss, other in self._others(units[k]))]
+                ways = heapq.nsmallest(self.n_best, ((p + q, x + y) for p, x in ways for q, y in options), key=lambda w: w[0])
+            n_best.append([{"score": score - loss, "changes": [
+                {"start": int(begin[k] - begin[a]), "length": int(sizes[k]), "ids": list(other)}
+                for k, other in sorted(changes)]} for loss, changes in ways])
+        return ids, begin[first], n_best
 
 
 def encode_texts(docs: DataFrame, pieces: Pieces, n_best: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -208,15 +304,12 @@ def encode_texts(docs: DataFrame, pieces: Pieces, n_best: int = 3, key: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(pieces, n_best)
         for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
+            for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(first, TEXTS_AT_ONCE)
                 texts = batch.column(1).to_pylist()
-                rows = [encoder.encode(t) if t is not None else (b"", None) for t in texts]
-                offsets = np.cumsum([0, *(len(r[0]) // 4 for r in rows)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join([r[0] for r in rows]), np.int32)),
-                                               mask=pa.array([t is None for t in texts]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array([r[1] for r in rows], kind)],
-                                                 [key, "ids", "n_best"])
+                ids, offsets, ways = encoder.encode(texts)
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=pa.array([t is None for t in texts]))
+                yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(ways, kind)], [key, "ids", "n_best"])
 
     rows = docs.select(key, text)
     return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids array<int>, n_best array<struct<"

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from climaframe.llm.pieces import Encoder, Pieces, best_and_loss, decode_ids, encode_texts, load_pieces, segmentations
+from climaframe.llm.pieces import Encoder, Pieces, best_segmentations, decode_ids, encode_texts, load_pieces, segmentations
 
 TEXTS = [None, "", " ", "a", "  two  spaces ", "line\nbreak\t\r\n", "漢字 é ² m². x_1", "▁ is a sign", "\u0000﷐", "🙂" * 3,
          "a" * 3_000, "word " * 20_000, "Ends here. "]
@@ -33,17 +33,25 @@ def test_the_best_segmentations_come_in_order():
         want = sorted(all_ways(unit, own), reverse=True)[:6]
         got = [(round(score, 9), ids) for score, ids in segmentations(unit, own, 6)]
         assert [s for s, _ in got] == pytest.approx([s for s, _ in want])
-        _, score, loss = best_and_loss(unit, own)
-        assert (score, score - loss) == pytest.approx((want[0][0], want[1][0] if len(want) > 1 else float("-inf")))
+        ids, sizes, scores, losses = best_segmentations(["c", unit, "ab"], own)
+        assert (want[0][0], tuple(ids[sizes[0]:sizes[:2].sum()])) in want and len(ids) == sizes.sum()
+        assert (scores[1], scores[1] - losses[1]) == pytest.approx((want[0][0], want[1][0] if len(want) > 1 else float("-inf")))
         assert len(set(got)) == len(want) and {i for _, i in got} <= {i for _, i in all_ways(unit, own)}
 
 
 def test_units_do_not_change_the_best_segmentations(pieces):
     text = "The m². of (1_a), oh"
-    ids, ways = Encoder(pieces, 4).encode(text)
+    ids, offsets, (_, ways, _) = Encoder(pieces, 4).encode(["of", text, None])
     whole = segmentations(" " + text, pieces, 4)
     assert [w["score"] for w in ways] == pytest.approx([s for s, _ in whole])
-    assert len(ids) == 4 * len(whole[0][1])
+    assert offsets[2] - offsets[1] == len(whole[0][1])
+
+
+def test_equally_good_segmentations_come_once_each():
+    own = Pieces({"a": (0, -1.0), "b": (1, -1.0), "ab": (2, -2.0), " ": (3, 0.0)}, [], [0] * 256, r" *\w+")
+    ids, _, (ways,) = Encoder(own, 2).encode(["ab"])
+    alternatives = [tuple(ids)] + [tuple(c["ids"]) for w in ways for c in w["changes"]]
+    assert sorted(alternatives) == [(3, 0, 1), (3, 2)]
 
 
 def test_round_trip_of_whole_texts_and_of_every_alternative(spark, pieces):

@@ -1,4 +1,4 @@
-"""Audits of the raw panels: repeats, revisions, unplaced countries, name conflicts.
+"""Audits of the panels: repeats, revisions, unplaced countries, name conflicts, running totals.
 
 All of them group with partial (map-side) aggregation first, so an entity that
 is restated in every release, or a row copied many times, collapses before the
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from climaframe.functions import cut
 from climaframe.plans import tables as TB
+from climaframe.session import scratch_path
+from climaframe.sources.files import stage_tables
 from climaframe.sources.panels import read_input
 
 
@@ -58,6 +60,22 @@ def country_name_conflicts(raw_co2: DataFrame, raw_energy: DataFrame, region_map
 # ---------------------------------------------------------------------------
 
 
+def running_total_breaks(facts: DataFrame, tolerance: float = 0.0105) -> DataFrame:
+    """Pollutant facts whose running total does not rise by the year's emissions.
+
+    Each fact is compared with every fact of its code and source in the year before; without
+    one it is not judged. ``desvio`` is what the total rose by beyond the emissions. The
+    default ``tolerance`` allows for values published with three decimals. ``facts`` is
+    read twice, so hand in a stored table.
+    """
+    before = facts.select("iso_code", "fonte_poluente_id", (F.col("ano") + 1).alias("ano"),
+                          F.col("emissao_cumulativa").alias("_before"))
+    return (facts.join(before, ["iso_code", "fonte_poluente_id", "ano"])
+            .withColumn("desvio", F.col("emissao_cumulativa") - F.col("_before") - F.col("emissao"))
+            .where(F.abs("desvio") > tolerance)
+            .select("iso_code", "fonte_poluente_id", "ano", "emissao", "emissao_cumulativa", "desvio"))
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return (read_input(spark, data_dir, "co2_panel"), read_input(spark, data_dir, "energy_panel"),
             read_input(spark, data_dir, "region_map"))
@@ -79,6 +97,11 @@ def country_name_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_name_conflicts(*_inputs(spark, data_dir))
 
 
+def running_total_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = {"emissao_poluentes": TB.build_pollutant_emissions_job(spark, data_dir)}
+    return running_total_breaks(stage_tables(facts, scratch_path(spark, "running-totals"))["emissao_poluentes"])
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements
 # ---------------------------------------------------------------------------
@@ -102,6 +125,13 @@ FROM (SELECT *, count(*) AS copies FROM co2_panel
       WHERE iso_code IS NOT NULL AND year IS NOT NULL GROUP BY ALL)
 GROUP BY iso_code, year HAVING count(*) > 1"""
 
+RUNNING_TOTAL_BREAKS_SQL = f"""WITH facts AS ({TB.BUILD_POLLUTANT_EMISSIONS_SQL})
+SELECT f.iso_code, f.fonte_poluente_id, f.ano, f.emissao, f.emissao_cumulativa,
+       (f.emissao_cumulativa - b.emissao_cumulativa) - f.emissao AS desvio
+FROM facts f JOIN facts b ON b.iso_code = f.iso_code AND b.fonte_poluente_id = f.fonte_poluente_id
+  AND b.ano = f.ano - 1
+WHERE abs((f.emissao_cumulativa - b.emissao_cumulativa) - f.emissao) > 0.0105"""
+
 COUNTRY_NAME_CONFLICTS_SQL = f"""WITH {TB.COUNTRIES_CTE},
 pairs AS (
   SELECT DISTINCT iso_code, country FROM (

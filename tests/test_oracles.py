@@ -67,6 +67,7 @@ CASES = {
     "panel_repeated_rows": (audits.panel_repeated_rows_job, audits.PANEL_REPEATED_ROWS_SQL),
     "revision_history": (audits.revision_history_job, audits.REVISION_HISTORY_SQL),
     "country_name_conflicts": (audits.country_name_conflicts_job, audits.COUNTRY_NAME_CONFLICTS_SQL),
+    "running_total_breaks": (audits.running_total_breaks_job, audits.RUNNING_TOTAL_BREAKS_SQL),
 }
 
 # Reports whose row order is part of the result.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from climaframe import schema as S
 from climaframe.operators.quality import duplicate_keys, null_counts, orphan_keys, overlong_counts
+from climaframe.plans.audits import running_total_breaks
 from climaframe.plans.validation import (
     build_warehouse_tables,
     constraint_report,
@@ -81,3 +82,16 @@ def test_generic_checks(spark):
     # Length counts characters, not UTF-8 bytes.
     text = spark.createDataFrame([("ÅÅÅÅ",), ("abcde",)], "s string")
     assert overlong_counts(text, {"s": 4}).collect()[0]["violations"] == 1
+
+
+def test_running_totals_are_compared_with_every_fact_of_the_year_before(spark):
+    facts = spark.createDataFrame([
+        ("AAA", 1, 2000, 5.0, 10.0), ("AAA", 1, 2001, 2.0, 12.0), ("AAA", 1, 2002, 2.0, 15.0),  # rises by 3, not 2
+        ("AAA", 1, 2004, 1.0, 99.0),  # no year before
+        ("AAA", 2, 2003, 1.0, 50.0), ("BBB", 1, 2003, 1.0, 50.0),  # other source, other code
+        ("CCC", 1, 2000, 1.0, 4.0), ("CCC", 1, 2000, 1.0, 6.0), ("CCC", 1, 2001, 1.0, 5.0),  # two facts for one year
+        (None, 1, 2000, 1.0, 1.0), (None, 1, 2001, 1.0, 9.0), ("DDD", 1, None, 1.0, 9.0),
+    ], "iso_code string, fonte_poluente_id int, ano int, emissao double, emissao_cumulativa double")
+    assert sorted(map(tuple, running_total_breaks(facts).collect())) == [
+        ("AAA", 1, 2002, 2.0, 15.0, 1.0), ("CCC", 1, 2001, 1.0, 5.0, -2.0)]
+    assert running_total_breaks(facts.limit(0)).count() == 0

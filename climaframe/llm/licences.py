@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ SENTENCES = {
     "mit-notice": ["the above copyright notice and this permission notice shall be included in all copies or "
                    "substantial portions of the software"],
     "mit-name": ["released under the mit license", "licensed under the mit license", "mit license", "the mit license",
+                 "the mit license mit",
                  "spdx license identifier mit"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted "
                   "provided that the following conditions are met"],
@@ -35,6 +38,17 @@ SENTENCES = {
     "gpl-2-name": ["this work is licensed under the gnu general public license version 2",
                    "gnu general public license version 2", "licensed under the gnu general public license version 2",
                    "spdx license identifier gpl 2.0 only"],
+    "gpl-terms": ["you can redistribute it and or modify it under the terms of the gnu general public license as published "
+                  "by the free software foundation"],
+    "gpl-3-terms": ["you can redistribute it and or modify it under the terms of the gnu general public license as "
+                    "published by the free software foundation either version 3 of the license or at your option any later "
+                    "version"],
+    "gpl-2-terms": ["you can redistribute it and or modify it under the terms of the gnu general public license as "
+                    "published by the free software foundation either version 2 of the license or at your option any later "
+                    "version"],
+    "version-2": ["version 2 of the license"],
+    "version-3": ["version 3 of the license"],
+    "version-2-later": ["either version 2 of the license or at your option any later version"],
     "or-later": ["or at your option any later version", "either version 3 of the license or at your option any later version"],
     "cc-by-name": ["licensed under cc by 4.0", "this work is licensed under cc by 4.0",
                    "this work is licensed under a creative commons attribution 4.0 international license"],
@@ -54,6 +68,13 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-or-later", ["gpl-3-name", "or-later"]),
     ("GPL-2.0-or-later", ["gpl-2-name", "or-later"]),
+    ("GPL-2.0-or-later", ["gpl-2-name", "version-2-later"]),
+    ("GPL-3.0-or-later", ["gpl-3-terms"]),
+    ("GPL-2.0-or-later", ["gpl-2-terms"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "or-later"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2-later"]),
+    ("GPL-3.0-only", ["gpl-terms", "version-3"]),
+    ("GPL-2.0-only", ["gpl-terms", "version-2"]),
     ("MIT", ["mit-name"]),
     ("Apache-2.0", ["apache-2-name"]),
     ("GPL-3.0-only", ["gpl-3-name"]),
@@ -66,11 +87,23 @@ RULES = [
 ]
 
 
-def normal_sentences(text: Column) -> Column:
-    """Sentences of a text in lower case, with one space for each run of other signs than a-z, 0-9 and inner points."""
-    ended = F.regexp_replace(F.lower(text), r"[.!?:;]+(?=\s|$)", "\n")
-    return F.split(F.regexp_replace(F.regexp_replace(ended, r"[^a-z0-9.\n]+", " "), r" *\n[ \n]*", "\n"), "\n")
+def normal_text(text: Column) -> Column:
+    """The text in lower case, with one space for each run of other signs than a-z, 0-9 and points.
+
+    A sentence end or an empty line becomes a semicolon. A single line break, with the comment
+    sign after it, becomes a bar: it may end a sentence or only wrap it.
+    """
+    bare = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:c|dnl|rem)(?=\s)", "")
+    ended = F.regexp_replace(F.concat(F.lit("\n\n"), bare, F.lit("\n\n")),
+                             r"""(?<![.!?:;])(?<!license-identifier)[.!?:;]++["')\]}>*/_-]*+(?=\s)""", "\n\n")
+    plain = F.regexp_replace(ended, r"[^a-z0-9.\n]+|(?<![a-z0-9])\.+", " ")
+    return F.regexp_replace(F.regexp_replace(plain, r" *\n *\n[ \n]*", ";"), r" *\n *", "|")
+
 
+def sentence_pattern(wordings: list[str]) -> str:
+    """Matches every wording that fills whole sentences or lines of a normal text, after a list mark or none."""
+    longest = sorted(wordings, key=len, reverse=True)
+    return r"(?<![^;|])(?:[a-z0-9] )?(" + "|".join("[ |]".join(map(re.escape, w.split())) for w in longest) + r")(?![^;|])"
 
 
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -78,7 +111,8 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """Recognise the licences that each text states.
 
-    A text's sentences are normalised and looked up among the known ``sentences``; the
+    A text's sentences are normalised and looked up among the known ``sentences``, each line
+    on its own as well as joined to the next ones, since texts may be wrapped anywhere; the
     identifiers found, in order, are read by ``rules``. Each rule in turn takes every place
     where its identifiers follow one another and removes them, so that a specific rule
     leaves nothing for a general one. Works row by row, without a shuffle.
@@ -91,8 +125,8 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text",
     known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
     ordered = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit("".join(f"<{i}>" for i in ids)).alias("ids"))
                         for licence, ids in rules or RULES])
-    clause = F.filter(F.transform(normal_sentences(F.coalesce(F.col(text), F.lit(""))),
-                                  lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
+    stated = F.regexp_extract_all(normal_text(F.coalesce(F.col(text), F.lit(""))), F.lit(sentence_pattern(list(names))), F.lit(1))
+    clause = F.transform(stated, lambda s: F.element_at(known, F.translate(s, "|", " ")))
 
     def apply(state: Column, rule: Column) -> Column:
         hit = F.contains(state["left"], rule["ids"])

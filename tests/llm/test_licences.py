@@ -19,6 +19,61 @@ CASES = [
     ("no licence " * 50_000, [], [], []),
 ]
 
+MIT = """Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+BSD = """Copyright (c) 2020, A. Writer
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3) Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful.
+"""
+WRAPPED = [(MIT, ["MIT"]), ("MIT License\n" + MIT, ["MIT"]), (BSD, ["BSD-3-Clause", "proprietary"]),
+           (BSD[:BSD.index("3)")], ["BSD-2-Clause", "proprietary"]), (GPL.format(":", ",", 3), ["GPL-3.0-or-later"]),
+           (GPL.format(";", ";", 2), ["GPL-2.0-or-later"]), (GPL.format(";", ";", 3), ["GPL-3.0-or-later"]),
+           ("SPDX-License-Identifier: MIT", ["MIT"])]
+
+
+def test_notices_wrapped_at_any_width_and_behind_comment_signs(spark):
+    texts = [(before + t.replace("\n", end + before) + after, want) for t, want in WRAPPED for before, end, after in (
+        ("", "\n", ""), ("", "\r\n", ""), (" * ", "\n", "\n */"), ("# ", "\n", ""), ("// ", "\n", ""), ("dnl ", "\n", ""))]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in scan_licences(docs).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(texts)}
+
+
+def test_long_runs_of_signs_are_read(spark):
+    runs = ["\n" * 200_000, ". " * 100_000, "." * 200_000 + "x", " \n" * 100_000, "-*/" * 100_000]
+    docs = spark.createDataFrame([(i, r + "\nMIT License") for i, r in enumerate(runs)], "doc_id long, text string")
+    assert [r.licences for r in scan_licences(docs).collect()] == [["MIT"]] * len(runs)
+
 
 def test_licences_of_hand_made_texts(spark):
     docs = spark.createDataFrame([(i, c[0], "x") for i, c in enumerate(CASES)], "doc_id long, text string, identifiers string")

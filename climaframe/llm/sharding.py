@@ -21,25 +21,51 @@ def shard_cuts(sizes: list[int], shards: int) -> list[int]:
     """First group of every shard but the first, for the smallest feasible capacity.
 
     Binary-searches the capacity; a capacity is feasible when filling shards greedily, in
-    order, needs at most ``shards`` of them. Groups are never split.
+    order, needs at most ``shards`` of them. Groups are never split. A group that outweighs
+    a fair share gets a shard of its own, and the stretches before and after it are cut in
+    the same way into the remaining shards, so that it does not set the size of the others.
     """
     total = list(accumulate(sizes, initial=0))
 
-    def fill(capacity: int) -> list[int]:
-        cuts, at = [], 0
-        while total[-1] - total[at] > capacity and len(cuts) < shards:
-            at = bisect_right(total, total[at] + capacity) - 1
+    def fill(start: int, end: int, capacity: int, most: int) -> list[int]:
+        cuts, at = [], start
+        while total[end] - total[at] > capacity and len(cuts) < most:
+            at = bisect_right(total, total[at] + capacity, at, end + 1) - 1
             cuts.append(at)
         return cuts
 
-    low, high = max([-(-total[-1] // shards), *sizes]), max(total[-1], 1)
-    while low < high:
-        middle = (low + high) // 2
-        if len(fill(middle)) < shards:
-            high = middle
-        else:
-            low = middle + 1
-    return fill(high)
+    def smallest(stretches: list[tuple[int, int]], most: int) -> int:
+        """The smallest capacity at which all stretches together need at most ``most`` shards."""
+        low, high = max(max(sizes[a:b]) for a, b in stretches), sum(total[b] - total[a] for a, b in stretches)
+        while low < high:
+            middle = (low + high) // 2
+            if sum(len(fill(a, b, middle, most)) + 1 for a, b in stretches) <= most:
+                high = middle
+            else:
+                low = middle + 1
+        return high
+
+    alone: list[int] = []
+    stretches = [(0, len(sizes))] if total[-1] else []
+    while stretches:
+        left = shards - len(alone)
+        capacity = smallest(stretches, left)
+        start, end = max(stretches, key=lambda s: max(sizes[s[0]:s[1]]))
+        heaviest = max(range(start, end), key=sizes.__getitem__)
+        if capacity > sizes[heaviest] or capacity * left < sum(total[b] - total[a] for a, b in stretches) + left:
+            break
+        alone.append(heaviest)
+        stretches.remove((start, end))
+        stretches += [(a, b) for a, b in ((start, heaviest), (heaviest + 1, end)) if total[b] > total[a]]
+
+    needed = [len(fill(a, b, capacity, shards)) + 1 for a, b in stretches]
+    for _ in range(shards - len(alone) - sum(needed) if stretches else 0):
+        fullest = max(range(len(needed)), key=lambda i: (total[stretches[i][1]] - total[stretches[i][0]]) / needed[i])
+        needed[fullest] += 1
+    cuts = sorted([*alone, *(a for a, _ in stretches)])[1:]
+    for (a, b), most in zip(stretches, needed):
+        cuts += fill(a, b, smallest([(a, b)], most), most - 1)
+    return sorted(cuts)
 
 
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
@@ -54,8 +80,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
 
     Returns ``key``, size (UTF-8 bytes of the text plus ``ROW_OVERHEAD``), text_crc32,
     shard (from 0) and slot (from 0 without gaps in each shard). A null text counts as
-    empty. One group may outweigh a fair share; its shard then holds that group alone and
-    some later shards may stay empty. Other columns of ``docs`` are not read.
+    empty. One group may outweigh a fair share; its shard then holds that group alone, and the
+    other shards share the rest evenly. Other columns of ``docs`` are not read.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     rows = stage(docs.select(

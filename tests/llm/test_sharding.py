@@ -23,6 +23,16 @@ def test_cuts_reach_the_smallest_possible_largest_shard():
         assert len(cuts) < shards and largest(sizes, cuts) == best
 
 
+def test_an_oversized_group_leaves_the_other_shards_even():
+    for at in (0, 1, 5000, 9999):
+        for heavy in ({at: 5000}, {at: 600}, {at: 5000, 7000: 2000}):
+            sizes = [heavy.get(i, 1) for i in range(10_000)]
+            edges = [0, *shard_cuts(sizes, 40), len(sizes)]
+            rest = sorted(sum(sizes[a:b]) for a, b in zip(edges, edges[1:]))[:-len(heavy)]
+            fair = sum(rest) / (40 - len(heavy))
+            assert len(edges) == 41 and rest[-1] < 1.2 * fair and (rest[0] > 0.8 * fair or at == 1)
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark):
     texts = [None, "", "é" * 10, *["same text"] * 300, *[f"text {i}" * (i % 9) for i in range(2000)]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -25,11 +25,15 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c",
 }
+SEPARATORS = " .*_-"
 SIGNS = re.escape("".join(LOOKALIKES))
-DISGUISED = re.compile(rf"(?=.*[a-z])[a-z{SIGNS}]{{2,64}}")
-SPACED = re.compile(rf"(?<![^\W_])[a-z{SIGNS}]([ .*_-])[a-z{SIGNS}](?:\1[a-z{SIGNS}]){{2,62}}(?![^\W_])")
-REPEATED = re.compile(r"[a-z]*([a-z])\1\1[a-z]*")
-LONGEST = 64  # letters of a disguised word; longer runs are no words
+# Letters and look-alikes, perhaps broken by separators; words spelled out with spaces, perhaps in part.
+DISGUISED = re.compile(rf"(?=.*[a-z])(?=..)[a-z{SIGNS}]+(?:[.*_-]+[a-z{SIGNS}]+)*")
+SPACED = re.compile(rf"(?<![^\W_])[a-z{SIGNS}]{{1,3}} [a-z{SIGNS}] [a-z{SIGNS}](?: [a-z{SIGNS}]{{1,3}})+(?![^\W_])")
+REPEATED = re.compile(r"([^\W\d_])\1\1")
+LONGEST = 64  # letters of a stretched word; longer runs are no words
+AMBIGUOUS = re.compile(r"[ .*_-]|(.)\1")
+FAITH = (0.0, 3.0, 6.0)  # an ambiguous spelling is read in several ways: "a l o n e" may be one word or two
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(3, 9)
 MANY = 3  # words of one stem beyond which no more are told apart
@@ -71,31 +75,40 @@ def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
     return table.reshape(LETTERS, LETTERS, LETTERS)
 
 
-def restore(disguised: str, letters: list[float]) -> str:
-    """The most likely plain word behind a disguised one, by Viterbi over its character lattice.
+def restore(disguised: str, letters: list[float], faith: float = 0.0) -> str:
+    """The most likely plain words behind a disguised spelling, by Viterbi over its character lattice.
 
     A letter stands for itself, a look-alike for any of its letters, a separator for
-    nothing, and a repeated character for one more letter or for nothing.
+    nothing or for a gap between words, and a repeated character for one more letter or
+    for nothing. ``faith`` (a log-probability) favours gaps and repeated letters, as written.
     """
-    paths = {(0, 0): (0.0, "")}
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # a path's letters are linked backwards
     before = ""
     for character in disguised:
-        options = LOOKALIKES.get(character, character if "a" <= character <= "z" else "")
-        repeated = character == before
+        gap = character in SEPARATORS
+        options = " " if gap else LOOKALIKES.get(character, character if character.isalpha() else "")
+        skipped = 0.0 if gap else 1.0 + faith if character == before else None
         before = character
         if not options:
             continue
-        grown: dict[tuple[int, int], tuple[float, str]] = {}
+        grown = {} if skipped is None else {state: (score - skipped, word) for state, (score, word) in paths.items()}
         for (a, b), (score, word) in paths.items():
-            if repeated and (state := (a, b)) not in grown or repeated and grown[state][0] < score - 1:
-                grown[state] = (score - 1, word)
+            if gap and not b:
+                continue
             for letter in options:
-                c = ord(letter) - 96
-                total = score + letters[(a * LETTERS + b) * LETTERS + c]
-                if (b, c) not in grown or grown[b, c][0] < total:
-                    grown[b, c] = (total, word + letter)
+                c = 0 if gap else ord(letter) - 96 if "a" <= letter <= "z" else LETTERS - 1
+                total = score + letters[(a * LETTERS + b) * LETTERS + c] + (faith if gap else 0.0)
+                state = (b, c) if c else (0, 0)  # a new word starts like any other
+                if state not in grown or grown[state][0] < total:
+                    grown[state] = (total, (word, letter))
         paths = grown
-    return max((score + letters[(a * LETTERS + b) * LETTERS], word) for (a, b), (score, word) in paths.items())[1]
+    word = max(((score + letters[(a * LETTERS + b) * LETTERS], word) for (a, b), (score, word) in paths.items()),
+               key=lambda path: path[0])[1]
+    plain = []
+    while word:
+        word, letter = word
+        plain.append(letter)
+    return "".join(reversed(plain))
 
 
 class Reader:
@@ -108,14 +121,14 @@ class Reader:
         self.single = self.letter.copy()
         self.single[[ord(c) for c in LOOKALIKES if c < "\x80"]] = True
 
-    def disguised(self, text: str) -> set[str]:
-        """Words with look-alikes before their last letter, with a letter three times running, or spelled out."""
+    def disguised(self, text: str, words: set[str]) -> set[str]:
+        """Spellings with look-alikes or inner separators, with a letter three times running, or spelled out."""
         cores = {t.strip(".,;:?!\"'()[]{}#%&*=/-_<>~`^") for t in set(text.split()) if not t.isalpha()}
         found = {c for c in (c.rstrip("!$@+") for c in cores) if not c.isalpha() and DISGUISED.fullmatch(c)}
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
         if len(data) > 6:
             if ((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & self.letter[data[2:]]).any():
-                found.update(m[0] for m in REPEATED.finditer(text) if len(m[0]) <= LONGEST)
+                found.update(w for w in words if len(w) <= LONGEST and REPEATED.search(w))
             single = self.single[data]
             if (single[:-6] & ~single[1:-5] & single[2:-4] & ~single[3:-3] & single[4:-2] & ~single[5:-1] & single[6:]).any():
                 found.update(m[0] for m in SPACED.finditer(text))
@@ -124,13 +137,15 @@ class Reader:
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
         words = set(WORD.findall(text))
-        for piece in self.disguised(text):
+        for piece in self.disguised(text, words):
             if piece not in self.known:
                 if len(self.known) >= CACHED:
                     self.known.clear()
-                self.known[piece] = restore(piece, self.letters)
+                self.known[piece] = [
+                    w for faith in (FAITH if AMBIGUOUS.search(piece) else FAITH[:1])
+                    for w in restore(piece, self.letters, faith).split()]
             words.discard(piece)
-            words.add(self.known[piece])
+            words.update(self.known[piece])
         return words
 
 

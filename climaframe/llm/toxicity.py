@@ -31,7 +31,7 @@ SIGNS = re.escape("".join(LOOKALIKES))
 DISGUISED = re.compile(rf"(?=.*[a-z])(?=..)[a-z{SIGNS}]+(?:[.*_-]+[a-z{SIGNS}]+)*")
 SPACED = re.compile(rf"(?<![^\W_])[a-z{SIGNS}]{{1,3}} [a-z{SIGNS}] [a-z{SIGNS}](?: [a-z{SIGNS}]{{1,3}})+(?![^\W_])")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
-LONGEST = 64  # letters of a stretched word; longer runs are no words
+STRETCHED = re.compile(r"(.)\1{3,}")  # any further repeats tell nothing more
 AMBIGUOUS = re.compile(r"[ .*_-]|(.)\1")
 FAITH = (0.0, 3.0, 6.0)  # an ambiguous spelling is read in several ways: "a l o n e" may be one word or two
 WORD = re.compile(r"[^\W\d_]+")
@@ -123,12 +123,13 @@ class Reader:
 
     def disguised(self, text: str, words: set[str]) -> set[str]:
         """Spellings with look-alikes or inner separators, with a letter three times running, or spelled out."""
-        cores = {t.strip(".,;:?!\"'()[]{}#%&*=/-_<>~`^") for t in set(text.split()) if not t.isalpha()}
-        found = {c for c in (c.rstrip("!$@+") for c in cores) if not c.isalpha() and DISGUISED.fullmatch(c)}
+        cores = {t.strip(".,;:?\"')[]{}#%&*=/-_<>~`^") for t in set(text.split()) if not t.isalpha()}
+        cores |= {c.strip(".,;:?!\"'()[]{}#%&*=/-_<>~`^$@+|€") for c in cores}  # an outer sign may be a letter or none
+        found = {c for c in cores if not c.isalpha() and DISGUISED.fullmatch(c)}
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
         if len(data) > 6:
             if ((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & self.letter[data[2:]]).any():
-                found.update(w for w in words if len(w) <= LONGEST and REPEATED.search(w))
+                found.update(w for w in words if REPEATED.search(w))
             single = self.single[data]
             if (single[:-6] & ~single[1:-5] & single[2:-4] & ~single[3:-3] & single[4:-2] & ~single[5:-1] & single[6:]).any():
                 found.update(m[0] for m in SPACED.finditer(text))
@@ -137,14 +138,15 @@ class Reader:
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
         words = set(WORD.findall(text))
-        for piece in self.disguised(text, words):
+        for written in self.disguised(text, words):
+            piece = STRETCHED.sub(r"\1\1\1", written)
             if piece not in self.known:
                 if len(self.known) >= CACHED:
                     self.known.clear()
                 self.known[piece] = [
                     w for faith in (FAITH if AMBIGUOUS.search(piece) else FAITH[:1])
                     for w in restore(piece, self.letters, faith).split()]
-            words.discard(piece)
+            words.discard(written)
             words.update(self.known[piece])
         return words
 

@@ -142,6 +142,21 @@ def label_texts(texts: list[str | None], model: LanguageModel, penalty: float) -
     return [model.names[m] if t else "und" for m, t in zip(main, total)], share.tolist(), spans
 
 
+def written_shares(texts: list[str | None], model: LanguageModel) -> list[float]:
+    """Share of each text's letters that are in scripts which the model's languages write."""
+    scripts, _ = _characters()
+    learned = model.candidates.any(axis=1)
+    shares = []
+    for text in texts:
+        points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
+        seen = np.zeros(len(learned), np.int64)
+        for a in range(0, len(points), SLICE):
+            seen += np.bincount(scripts[np.minimum(points[a:a + SLICE], LAST - 1)], minlength=len(learned))
+        seen[0] = 0
+        shares.append(float(seen[learned].sum() / max(1, seen.sum())))
+    return shares
+
+
 def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang",
                   training_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn trigram scores from labelled rows, a hash sample of about ``training_rows`` of them.
@@ -189,27 +204,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     passage becomes a span while a single odd word does not.
 
     Returns ``key``, lang_pred (the language of most letters), score (its share of the
-    letters, 0 to 1) and spans (start, end and lang, in characters). A text that is null or
+    letters, 0 to 1), spans (start, end and lang, in characters) and written (the share of
+    letters in scripts that the learned languages write, 0 to 1: a text wholly in another
+    script still gets the likeliest language, but has written 0). A text that is null or
     has no letter is ``und`` with score 0 and no span; so is every text when the model
     knows no language. Of equal shares, the first name wins. Other columns are not read.
     """
     names = model.names or ["und"]
     fitted = model if model.names else LanguageModel(names, np.zeros((BUCKETS, 1), np.float32),
-                                                     np.ones((len(SCRIPTS) + 1, 1), bool))
+                                                     np.zeros((len(SCRIPTS) + 1, 1), bool))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 2_000):
                 batch = whole.slice(start, 2_000)
-                langs, scores, spans = label_texts(batch.column(1).to_pylist(), fitted, penalty)
+                texts = batch.column(1).to_pylist()
+                langs, scores, spans = label_texts(texts, fitted, penalty)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, kind)],
-                    [key, "lang_pred", "score", "spans"])
+                    [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, kind),
+                     pa.array(written_shares(texts, fitted), pa.float64())],
+                    [key, "lang_pred", "score", "spans", "written"])
 
     rows = docs.select(key, text)
     return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, lang_pred string, score double, "
-                                "spans array<struct<start: bigint, end: bigint, lang: string>>")
+                                "spans array<struct<start: bigint, end: bigint, lang: string>>, written double")
 
 
 def held_out(key: str = "doc_id"):

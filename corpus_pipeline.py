@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents without a letter of any learned language."""
     found = identify_languages(docs, fit_languages(docs.where(~held_out())))
-    return docs.join(found.where("lang_pred = 'und'").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found.where("written = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ def test_spans_scripts_and_texts_without_letters(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
     rows = {r.doc_id: r for r in identify_languages(docs, model).collect()}
     assert [rows[i].lang_pred for i in range(6)] == ["und", "und", "und", "en", "ru", "en"] and rows[7].lang_pred == "en"
+    assert [rows[i].written for i in range(7)] == [0, 0, 0, 1, 1, 1, 0]
     assert rows[0].score == 0 and 0.5 < rows[5].score < 0.8
     assert [(s.lang, texts[5][s.start:s.end].strip()) for s in rows[5].spans] == [("en", (en * 3).strip()), ("es", (es * 2).strip())]
     assert identify_languages(docs.limit(0), model).count() == 0

@@ -1,6 +1,6 @@
 """The corpus pipeline from stored documents to packed sequences."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_unknown_language, run
 
 from climaframe.llm.common import stage
 
@@ -17,6 +17,12 @@ def test_stages_keep_columns_and_remove_what_they_should(spark, data_root):
     assert docs.selectExpr("count(*) = count(distinct lower(text))").first()[0]
 
 
+def test_texts_in_an_unlearned_script_go(spark):
+    docs = spark.createDataFrame([(i, "the house and the garden " * 5, "en") for i in range(30)] + [(99, "漢字" * 20, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in drop_unknown_language(spark, docs, "").collect()} == set(range(30))
+
+
 def test_an_empty_corpus_runs_through(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")

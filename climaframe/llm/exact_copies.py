@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from climaframe.llm.common import lower_ascii, stage
 from climaframe.sources.panels import read_input
@@ -70,12 +71,28 @@ def find_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return digests.join(groups, "digest").select(key, "keep_id", "group_size", "digest")
 
 
+def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep one row of each group of equal texts: one with the largest key.
+
+    Rows are told apart by key and text, so another text under the same key stays.
+    """
+    copies = find_exact_copies(docs, key, text)
+    each = stage(copies.groupBy(key, F.col("digest").alias("_digest"))
+                 .agg(F.max("keep_id").alias("keep_id"), F.count("*").alias("n")), "copies-rows")
+    rows, pair = docs.withColumn("_digest", text_digest(text)), [key, "_digest"]
+    several = stage(each.where((F.col(key) == F.col("keep_id")) & (F.col("n") > 1)).select(*pair), "copies-repeated")
+    others = each.where((F.col(key) != F.col("keep_id")) | (F.col("n") > 1)).select(*pair)
+    return (rows.join(others, pair, "left_anti").select(*docs.columns)
+            .unionByName(rows.join(several, pair, "left_semi").dropDuplicates(pair).select(*docs.columns)))
+
+
 def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document with its group of equal texts, the row to keep and its text's digest."""
     docs = read_input(spark, data_dir, "documents")
-    copies = find_exact_copies(docs).drop("digest")
+    copies = find_exact_copies(docs).withColumnRenamed("digest", "text_sha256").dropDuplicates(["doc_id", "text_sha256"])
+    nth = F.row_number().over(Window.partitionBy("doc_id", "text_sha256").orderBy("doc_id"))
     return (docs.select("doc_id", text_digest("text").alias("text_sha256"))
-            .join(copies, "doc_id", "left")
+            .join(copies, ["doc_id", "text_sha256"], "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-                    (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"), "text_sha256"))
+                    ((F.coalesce("keep_id", "doc_id") == F.col("doc_id")) & (nth == 1)).alias("kept"), "text_sha256"))

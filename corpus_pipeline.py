@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climaframe.llm.common import stage
-from climaframe.llm.exact_copies import find_exact_copies
+from climaframe.llm.exact_copies import drop_exact_copies
 from climaframe.llm.languages import fit_languages, held_out, identify_languages
 from climaframe.llm.packing import pack_texts
 from climaframe.llm.simhash import find_near_copies
@@ -33,10 +33,9 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.join(found.where("written = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of each group of equal texts."""
-    copies = find_exact_copies(docs).where("doc_id <> keep_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("toxicity", drop_toxic),
     ("language identification", drop_unknown_language),
-    ("exact deduplication", drop_exact_copies),
+    ("exact deduplication", drop_equal_texts),
     ("near deduplication", drop_near_copies),
     ("packing", pack_sequences),
 ]

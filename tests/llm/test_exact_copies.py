@@ -3,7 +3,7 @@
 import hashlib
 from collections import defaultdict
 
-from climaframe.llm.exact_copies import exact_copies_job, find_exact_copies
+from climaframe.llm.exact_copies import drop_exact_copies, exact_copies_job, find_exact_copies
 
 TEXTS = [None, "", "Abc", "aBC", "abd", "É", "é", "x" * 5000, "X" * 5000, "x" * 4999 + "y", "abc", "  abc", "\n",
          *["copy Me"] * 40, "alone"]
@@ -29,3 +29,15 @@ def test_a_full_filter_changes_nothing(spark):
     small = find_exact_copies(docs, filter_bits=64, prefix_chars=2)
     assert sorted(small.collect()) == sorted(find_exact_copies(docs).collect())
     assert find_exact_copies(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_a_key(spark, scratch):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "a"), (3, "d"), (4, "e"), (4, "E"), (4, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    want = [(1, "b"), (2, "c"), (3, "a"), (3, "d"), (4, "e")]
+    assert sorted((r.doc_id, r.text.lower()) for r in drop_exact_copies(docs).collect()) == want
+    found = exact_copies_job(spark, scratch).collect()
+    digest = {hashlib.sha256(t.encode()).hexdigest(): t for t in "abcde"}
+    assert sorted((r.doc_id, digest[r.text_sha256]) for r in found) == sorted((i, t.lower()) for i, t in rows)
+    assert sorted((r.doc_id, digest[r.text_sha256]) for r in found if r.kept) == want

@@ -289,14 +289,15 @@ class Encoder:
         return ids, begin[first], n_best
 
 
-def encode_texts(docs: DataFrame, pieces: Pieces, n_best: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, pieces: Pieces, n_best: int = 3, key: str = "doc_id", text: str = "text",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode every whole text into piece ids.
 
     Returns ``key``, ids (the best segmentation) and n_best: up to ``n_best`` segmentations
     in order, each with its score and the changes to ``ids`` (start, length and new ids).
     Characters without a piece become byte pieces. An empty text has no ids; a null text
-    has null in both columns. Of equal scores, any order may come. Other columns are not
-    read.
+    has null in both columns. Of equal scores, any order may come. The columns ``keep``
+    follow as they are; others are not read.
     """
     changes = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))]))
     kind = pa.list_(pa.struct([("score", pa.float64()), ("changes", changes)]))
@@ -309,30 +310,46 @@ def encode_texts(docs: DataFrame, pieces: Pieces, n_best: int = 3, key: str = "d
                 texts = batch.column(1).to_pylist()
                 ids, offsets, ways = encoder.encode(texts)
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=pa.array([t is None for t in texts]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(ways, kind)], [key, "ids", "n_best"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(ways, kind), *batch.columns[2:]],
+                                                 [key, "ids", "n_best", *keep])
 
-    rows = docs.select(key, text)
+    rows = docs.select(key, text, *keep)
     return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids array<int>, n_best array<struct<"
-                                "score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>")
+                                "score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>" + _declared(rows, keep))
 
 
-def decode_ids(encoded: DataFrame, pieces: Pieces, key: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """(key, text) for every row of piece ids; null ids give a null text."""
+def _declared(rows: DataFrame, columns: tuple[str, ...]) -> str:
+    """The columns as the rest of a schema string."""
+    return "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
+
+
+def decode_ids(encoded: DataFrame, pieces: Pieces, key: str = "doc_id", ids: str = "ids",
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """(key, text) and the columns ``keep`` for every row of piece ids; null ids give a null text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [None if row is None else b"".join([pieces.data[i] for i in row])[1:].decode("utf-8", "replace")
-                     for row in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], [key, "text"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(first, TEXTS_AT_ONCE)
+                texts = [b"".join([pieces.data[i] for i in row.values.to_pylist()])[1:].decode("utf-8", "replace")
+                         if row.is_valid else None for row in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), *batch.columns[2:]],
+                                                 [key, "text", *keep])
 
-    rows = encoded.select(key, ids)
-    return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, text string")
+    rows = encoded.select(key, ids, *keep)
+    return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, text string" + _declared(rows, keep))
 
 
 def document_pieces_job(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Piece ids and three best segmentations of every stored document.
+    """Piece ids and three best segmentations of every stored document, and what its ids decode to.
+
+    decoded_sha256 is the digest of the decoded text; restored says whether it equals the stored one.
 
     ``model_file`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encode_texts(read_input(spark, data_dir, "documents"), pieces).select(
-        "doc_id", F.size("ids").alias("n_pieces"), "ids", "n_best")
+    docs = read_input(spark, data_dir, "documents").withColumn("text_sha256", F.sha2("text", 256))
+    encoded = encode_texts(docs, pieces, keep=("text_sha256",)).withColumn("piece_ids", F.col("ids"))
+    decoded = decode_ids(encoded, pieces, keep=("piece_ids", "n_best", "text_sha256"))
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), F.col("piece_ids").alias("ids"), "n_best", "decoded_sha256",
+        F.col("decoded_sha256").eqNullSafe(F.col("text_sha256")).alias("restored"))

@@ -1,11 +1,13 @@
 """Piece encoding against all segmentations, and exact round trips."""
 
+import hashlib
 import os
 import random
 
 import pytest
 
-from climaframe.llm.pieces import Encoder, Pieces, best_segmentations, decode_ids, encode_texts, load_pieces, segmentations
+from climaframe.llm.pieces import (Encoder, Pieces, best_segmentations, decode_ids, document_pieces_job, encode_texts,
+                                   load_pieces, segmentations)
 
 TEXTS = [None, "", " ", "a", "  two  spaces ", "line\nbreak\t\r\n", "漢字 é ² m². x_1", "▁ is a sign", "\u0000﷐", "🙂" * 3,
          "a" * 3_000, "word " * 20_000, "Ends here. "]
@@ -65,3 +67,11 @@ def test_round_trip_of_whole_texts_and_of_every_alternative(spark, pieces):
                 ids[change.start:change.start + change.length] = change.ids
             assert b"".join(pieces.data[i] for i in ids)[1:].decode() == TEXTS[row.doc_id]
     assert encode_texts(docs.limit(0), pieces).count() == 0
+
+
+def test_every_stored_document_is_decoded_again(spark, pieces, scratch):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = document_pieces_job(spark, scratch).collect()
+    assert len(rows) == len(TEXTS) and all(r.restored for r in rows)
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {
+        i: None if t is None else hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(TEXTS)}

@@ -46,3 +46,23 @@ def pair_cells(rows: DataFrame, unit: list[str], spread: str, chunk_rows: int) -
             .withColumn("left", F.least("chunk", "_other"))
             .withColumn("right", F.greatest("chunk", "_other"))
             .drop("_rows", "_chunks", "_other"))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str, share: int = 1000) -> DataFrame:
+    """Left join ``rows`` to the one row that ``groups`` has for their ``key``, a string.
+
+    ``size`` is the column of ``groups`` with each group's number of rows. Fewer than ``share``
+    groups can hold over 1/``share`` of these rows each. They are broadcast, so that no frequent
+    key is sent to one task; their rows are dealt by ``spread`` if the rest needs a shuffle.
+    ``groups`` should be staged, so that Spark can tell its size.
+    """
+    payload = [c for c in groups.columns if c != key]
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    frequent = F.col(size) * share > total
+    often = groups.where(frequent).select(key, F.struct(*payload).alias("_often"))
+    rest = groups.where(~frequent).select(F.col(key).alias("_key"), F.struct(*payload).alias("_rest"))
+    apart = F.concat(F.lit("not in the rest: "), F.xxhash64(spread).cast("string"))
+    found = (rows.join(F.broadcast(often), key, "left")
+             .withColumn("_key", F.when(F.col("_often").isNull(), F.col(key)).otherwise(apart))
+             .join(rest, "_key", "left").withColumn("_found", F.coalesce("_often", "_rest")))
+    return found.select(*rows.columns, *[F.col(f"_found.{c}").alias(c) for c in payload])

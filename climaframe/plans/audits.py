@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe.functions import cut
+from climaframe.operators.similarity import normal_name, similar_names
 from climaframe.plans import tables as TB
 from climaframe.session import scratch_path
 from climaframe.sources.files import stage_tables
@@ -26,6 +27,23 @@ def countries_without_region(raw_co2: DataFrame, raw_energy: DataFrame, region_m
     return codes.join(placed, "iso_code", "left_anti")
 
 
+def region_suggestions(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame,
+                       least_similarity: float = 0.3) -> DataFrame:
+    """A region for each country that the region map does not place: that of the listed country with
+    the most similar name. Ties go to the smallest listed name, then to the smallest region code.
+    """
+    open_codes = countries_without_region(raw_co2, raw_energy, region_map)
+    countries = (TB.build_countries(raw_co2, raw_energy, region_map).join(open_codes, "iso_code", "left_semi")
+                 .select("iso_code", F.col("nome").alias("pais"), normal_name("nome").alias("name")))
+    listed = (region_map.where(F.col("region_code").isNotNull())
+              .select(F.col("country_name").alias("similar_name"), F.col("region_code").alias("regiao_code"),
+                      normal_name("country_name").alias("other")).distinct())
+    similar = similar_names(countries, listed.select(F.col("other").alias("name")), least_similarity)
+    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "similar_name", "regiao_code", "similarity")).alias("best")
+    return (countries.join(similar, "name").join(listed, "other").groupBy("iso_code", "pais").agg(best)
+            .select("iso_code", "pais", "best.similar_name", "best.regiao_code", "best.similarity"))
+
+
 def panel_repeated_rows(raw: DataFrame) -> DataFrame:
     """Whole rows occurring more than once (null equals null, NaN equals NaN)."""
     counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -85,6 +103,10 @@ def countries_without_region_job(spark: SparkSession, data_dir: str) -> DataFram
     return countries_without_region(*_inputs(spark, data_dir))
 
 
+def region_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_suggestions(*_inputs(spark, data_dir))
+
+
 def panel_repeated_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_repeated_rows(read_input(spark, data_dir, "co2_panel"))
 
@@ -106,6 +128,22 @@ def running_total_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements
 # ---------------------------------------------------------------------------
 
+REGION_SUGGESTIONS_SQL = f"""WITH {TB.WAREHOUSE_CTES},
+asked AS (
+  SELECT iso_code, nome AS pais, trim(lower(nome), ' ') AS a FROM countries
+  WHERE iso_code IN (SELECT iso_code FROM co2_panel UNION SELECT iso_code FROM energy_panel)
+    AND iso_code NOT IN (SELECT country_code FROM region_map WHERE region_code IS NOT NULL)),
+listed AS (SELECT DISTINCT country_name, region_code, trim(lower(country_name), ' ') AS b
+           FROM region_map WHERE region_code IS NOT NULL),
+pairs AS (
+  SELECT *, list_distinct([a[i:i+2] FOR i IN range(1, length(a) - 1)]) AS x,
+         list_distinct([b[i:i+2] FOR i IN range(1, length(b) - 1)]) AS y
+  FROM asked, listed),
+scored AS (SELECT *, len(list_intersect(x, y)) / len(list_distinct(list_concat(x, y))) AS similarity FROM pairs)
+SELECT iso_code, pais, country_name AS similar_name, region_code AS regiao_code, similarity
+FROM scored WHERE similarity >= 0.3
+QUALIFY row_number() OVER (PARTITION BY iso_code ORDER BY similarity DESC, country_name, region_code) = 1"""
+
 COUNTRIES_WITHOUT_REGION_SQL = """
 SELECT DISTINCT iso_code FROM (
   SELECT iso_code FROM co2_panel UNION ALL SELECT iso_code FROM energy_panel) p

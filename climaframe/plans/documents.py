@@ -98,10 +98,16 @@ def documents_from_inputs(raw_co2: DataFrame, raw_energy: DataFrame, region_map:
     spark = raw_co2.sparkSession
     current = stage_tables({"co2_current": current_co2(raw_co2), "energy_current": current_energy(raw_energy)},
                            staging_dir or scratch_path(spark, "document-staging"))
-    co2_cur, energy_cur = current["co2_current"], current["energy_current"]
-    lookups = TB.build_lookups(spark)
+    return documents_from_current(TB.build_countries(raw_co2, raw_energy, region_map), region_map,
+                                  current["co2_current"], current["energy_current"])
+
+
+def documents_from_current(countries: DataFrame, region_map: DataFrame, co2_cur: DataFrame,
+                           energy_cur: DataFrame) -> DataFrame:
+    """The documents of ``countries`` from the current rows of both panels."""
+    lookups = TB.build_lookups(countries.sparkSession)
     return build_country_documents(
-        TB.build_countries(raw_co2, raw_energy, region_map),
+        countries,
         TB.build_regions(region_map),
         extract_emissions(TB.build_pollutant_emissions(co2_cur), lookups),
         extract_energy(TB.build_energy_activity(energy_cur), lookups),
@@ -135,9 +141,8 @@ def doc_top_emitters(docs: DataFrame, year: int = 2020, k: int = 5) -> DataFrame
 
 
 def _bucket_sum(in_bucket: Column, value: Column) -> Column:
-    """Sum of the bucket's values: 0 with no element in the bucket, null when
-    every value in it is null."""
-    return F.when(F.count_if(in_bucket) == 0, F.lit(0.0)).otherwise(F.sum(F.when(in_bucket, value)))
+    """Sum of the bucket's values, 0 when it has none or only nulls."""
+    return F.coalesce(F.sum(F.when(in_bucket, value)), F.lit(0.0))
 
 
 def doc_energy_mix(docs: DataFrame, year: int = 2020, k: int = 10) -> DataFrame:
@@ -149,7 +154,7 @@ def doc_energy_mix(docs: DataFrame, year: int = 2020, k: int = 10) -> DataFrame:
     return (rows.groupBy("pais")
             .agg(_bucket_sum(src.isin(*S.RENEWABLE_SOURCES), cons).alias("consumo_renovavel"),
                  _bucket_sum(src.isin(*S.FOSSIL_SOURCES), cons).alias("consumo_nao_renovavel"))
-            .orderBy(F.desc_nulls_last("consumo_renovavel"), F.asc("pais")).limit(k))
+            .orderBy(F.desc("consumo_renovavel"), F.asc("pais")).limit(k))
 
 
 def doc_emissions_by_region(docs: DataFrame, year: int = 2020) -> DataFrame:
@@ -356,12 +361,10 @@ GROUP BY nome ORDER BY total_emissao DESC NULLS LAST, pais LIMIT 5"""
 
 DOC_ENERGY_MIX_SQL = f"""WITH {_ENERGY_ELEMENTS}
 SELECT nome AS pais,
-       CASE WHEN count(*) FILTER (WHERE fonte_energia IN ({_RENEWABLE})) = 0 THEN 0.0
-            ELSE sum(consumo) FILTER (WHERE fonte_energia IN ({_RENEWABLE})) END AS consumo_renovavel,
-       CASE WHEN count(*) FILTER (WHERE fonte_energia IN ({_FOSSIL})) = 0 THEN 0.0
-            ELSE sum(consumo) FILTER (WHERE fonte_energia IN ({_FOSSIL})) END AS consumo_nao_renovavel
+       coalesce(sum(consumo) FILTER (WHERE fonte_energia IN ({_RENEWABLE})), 0.0) AS consumo_renovavel,
+       coalesce(sum(consumo) FILTER (WHERE fonte_energia IN ({_FOSSIL})), 0.0) AS consumo_nao_renovavel
 FROM energy_elements WHERE ano = 2020
-GROUP BY nome ORDER BY consumo_renovavel DESC NULLS LAST, pais LIMIT 10"""
+GROUP BY nome ORDER BY consumo_renovavel DESC, pais LIMIT 10"""
 
 DOC_EMISSIONS_BY_REGION_SQL = f"""WITH {_EMISSION_ELEMENTS}
 SELECT regiao, sum(emissao) AS total_emissao FROM elements WHERE ano = 2020

@@ -11,6 +11,10 @@ and no other.  ``compact`` folds the store into one merged panel table.
 
 Appending a batch costs the batch, not the panel: no existing data is read or
 rewritten until compaction.
+
+``update_panel`` keeps the current panel itself as a table, in buckets of the country
+code. A batch rewrites only the buckets that hold its countries, and reading the
+panel merges nothing. Use it where the panel is read more often than it is updated.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from climaframe.operators.versions import latest_versions
+from climaframe.sources.snapshots import BUCKETS, read_buckets, update_buckets
 
 BATCH_COLUMN = "batch_id"
 
@@ -81,6 +86,20 @@ def upsert_releases(spark: SparkSession, batches: list[DataFrame], store_dir: st
     return compact(spark, store_dir, table_dir)
 
 
+def update_panel(batch: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
+    """Merge a batch of releases into the current panel stored at ``table_dir``.
+
+    Batches may come in any order or again: the table ends up the same. One that stops halfway
+    leaves the table as it was.
+    """
+    update_buckets(merge_releases(batch), table_dir, "iso_code", merge_releases, buckets)
+
+
+def read_panel(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current panel as ``update_panel`` stored it; None before the first batch."""
+    return read_buckets(spark, table_dir)
+
+
 RELEASE_MERGE_SQL = """
 SELECT DISTINCT * FROM co2_panel
 WHERE iso_code IS NOT NULL AND year IS NOT NULL

@@ -56,15 +56,19 @@ def country_candidates(raw_co2: DataFrame, raw_energy: DataFrame) -> DataFrame:
 
 
 def build_countries(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame) -> DataFrame:
-    """The country dimension.
+    """The country dimension, from all rows of both panels; see ``choose_countries``."""
+    return choose_countries(country_candidates(raw_co2, raw_energy), region_map)
 
-    Candidates come from all rows of both panels.  Each takes every region code
+
+def choose_countries(candidates: DataFrame, region_map: DataFrame) -> DataFrame:
+    """One country for each code among the candidates (iso_code, country, priority).
+
+    Each candidate takes every region code
     the region map lists for its exact code, or WLD when none (or a null) is
     listed.  Codes are cut to 4 characters and names to 50; per cut code the
     candidate ordered by (priority, name, region code) wins.  The region map
     adds neither countries nor names.
     """
-    candidates = country_candidates(raw_co2, raw_energy)
     # Region codes only break ties after priority and name, so each code needs
     # just its smallest cut region code (a listed null counts as WLD): one row
     # per code, and no candidate-by-region pairs.

@@ -233,7 +233,7 @@ WHERE p.iso_code IS NOT NULL AND p.iso_code NOT IN (SELECT iso_code FROM countri
 GROUP BY p.iso_code"""
 
 
-def _warehouse_table_ctes() -> str:
+def warehouse_table_ctes() -> str:
     """DuckDB statements of the 13 built tables, as one WITH list over the raw inputs."""
     gas_types = ", ".join(f"({i}, '{n}')" for i, n in S.GAS_TYPES)
     gases = ", ".join(f"({i}, {t}, '{n}')" for i, t, n in S.GASES)
@@ -290,7 +290,7 @@ def _constraint_selects() -> list[str]:
 
 
 # Every declared constraint of the built warehouse with its violation count.
-WAREHOUSE_VALIDATE_SQL = (f"WITH {_warehouse_table_ctes()}\n"
+WAREHOUSE_VALIDATE_SQL = (f"WITH {warehouse_table_ctes()}\n"
                           + "\nUNION ALL\n".join(_constraint_selects()))
 
 CHECK_NOT_NULL_SQL = f"""SELECT table_name, columns AS column_name, violations AS nulls
@@ -307,7 +307,7 @@ WHERE v."check" = 'domain'"""
 
 # Per table: rows as built, violations, and whether the refresh writes (no violation anywhere).
 WAREHOUSE_REFRESH_SQL = (
-    f"WITH {_warehouse_table_ctes()},\n"
+    f"WITH {warehouse_table_ctes()},\n"
     f"report AS ({chr(10).join(['UNION ALL ' + s if i else s for i, s in enumerate(_constraint_selects())])}),\n"
     "counts AS (" + " UNION ALL ".join(
         f"SELECT '{t.name}' AS table_name, count(*) AS rows FROM t_{t.name}" for t in S.WAREHOUSE_TABLES)

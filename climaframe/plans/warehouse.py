@@ -1,17 +1,18 @@
 """Warehouse refresh, document refresh and report exports.
 
-``refresh_warehouse`` is validate-then-write.  Parquet has no multi-table
-transaction, so the 13 tables are first staged under the shared checkpoint
-folder (which also cuts their lineage: validation and publishing read the
-staged files, and a lost executor never forces a rebuild from the raw panels),
-every constraint is checked on the staged copies, and only when no check fails
-is each table written over its earlier copy.  A failed check leaves every
-stored table untouched; a rerun rebuilds the same tables.
+``refresh_warehouse`` is validate-then-write.  The 13 tables are first staged
+under the shared checkpoint folder (which also cuts their lineage: validation
+and publishing read the staged files, and a lost executor never forces a
+rebuild from the raw panels), and every constraint is checked on the staged
+copies.  Only when no check fails are the tables written, as a new version
+that readers switch to once all 13 are complete.  A failed check or a stop at
+any point leaves the earlier version readable; a rerun rebuilds the same tables.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,13 @@ from climaframe.sources.files import (
     read_documents,
     read_warehouse,
     stage_tables,
+    table_path,
     write_csv,
     write_documents,
     write_tables,
 )
 from climaframe.sources.panels import current_co2, current_energy, read_input
+from climaframe.sources.snapshots import publish_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +77,13 @@ def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r["table_name"]: r["rows"] for r in union.collect()}
 
 
+def publish_warehouse(tables: dict[str, DataFrame], warehouse_dir: str) -> None:
+    """Write all 13 tables as a new version, then switch readers to it."""
+    version = f"versions/{uuid.uuid4().hex}"
+    write_tables(tables, f"{warehouse_dir.rstrip('/')}/{version}")
+    publish_snapshot(tables["paises"].sparkSession, warehouse_dir, {name: table_path(version, name) for name in tables})
+
+
 def refresh_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame,
                       warehouse_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Rebuild all 13 tables, check every constraint, and write them only if all pass.
@@ -92,7 +102,7 @@ def refresh_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map: Dat
     rows = _row_counts(staged)
     clean = sum(violations.values()) == 0
     if clean:
-        write_tables({name: staged[name] for name in S.LOAD_ORDER}, warehouse_dir)
+        publish_warehouse({name: staged[name] for name in S.LOAD_ORDER}, warehouse_dir)
     summary = [(name, rows[name], violations.get(name, 0), clean) for name in S.LOAD_ORDER]
     return literal_table(spark, _schema(REFRESH_SCHEMA), summary)
 
@@ -125,7 +135,7 @@ def export_reports(spark: SparkSession, reports: dict[str, ReportFn], out_dir: s
         try:
             df = make()
             write_csv(df, path, single_file=True)
-            n = read_csv_by_name(spark, path, df.schema).count()
+            n = read_csv_by_name(spark, path, df.schema, multi_line=True).count()
             results.append((name, n, True))
         except Exception:
             log.exception("report %s failed; continuing with the rest", name)
@@ -166,7 +176,7 @@ def extract_table(spark: SparkSession, warehouse_dir: str, source: str, out_dir:
     session = _session_over(spark, warehouse_dir)
     result = session.table(source) if source in S.TABLES else session.sql(source)
     write_csv(result, out_dir)
-    return read_csv_by_name(spark, out_dir, result.schema)
+    return read_csv_by_name(spark, out_dir, result.schema, multi_line=True)
 
 
 def warehouse_reports(w: R.Warehouse) -> dict[str, ReportFn]:
@@ -218,13 +228,13 @@ def refresh_documents(tables: dict[str, DataFrame], collection_dir: str) -> Data
 # ---------------------------------------------------------------------------
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def inputs(spark: SparkSession, data_dir: str):
     return (read_input(spark, data_dir, "co2_panel"), read_input(spark, data_dir, "energy_panel"),
             read_input(spark, data_dir, "region_map"))
 
 
 def warehouse_refresh_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return refresh_warehouse(*_inputs(spark, data_dir),
+    return refresh_warehouse(*inputs(spark, data_dir),
                              warehouse_dir or default_location(spark, "warehouse"))
 
 
@@ -236,7 +246,7 @@ FROM emissao_comercio e JOIN paises p ON p.iso_code = e.iso_code"""
 def store_built_tables(spark: SparkSession, data_dir: str) -> str:
     """Store all 13 tables as built, unchecked, in a fresh folder and return it."""
     folder = scratch_path(spark, "built-tables")
-    tables = materialize_warehouse(*_inputs(spark, data_dir), folder)
+    tables = materialize_warehouse(*inputs(spark, data_dir), folder)
     write_tables({name: tables[name] for name in CONSTANT_TABLES}, folder, partitioned=False)
     return folder
 
@@ -247,7 +257,7 @@ def table_extract_job(spark: SparkSession, data_dir: str, source: str = COUNTRY_
 
 
 def sql_report_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    staged = materialize_warehouse(*_inputs(spark, data_dir), scratch_path(spark, "report-tables"), REPORT_TABLES)
+    staged = materialize_warehouse(*inputs(spark, data_dir), scratch_path(spark, "report-tables"), REPORT_TABLES)
     return export_reports(spark, warehouse_reports(R.Warehouse.from_tables(staged)),
                           out_dir or default_location(spark, "reports/warehouse"))
 
@@ -260,6 +270,6 @@ def document_report_export_job(spark: SparkSession, data_dir: str, out_dir: str
 
 def country_document_refresh_job(spark: SparkSession, data_dir: str,
                                  collection_dir: str | None = None) -> DataFrame:
-    tables = materialize_warehouse(*_inputs(spark, data_dir), scratch_path(spark, "document-tables"),
+    tables = materialize_warehouse(*inputs(spark, data_dir), scratch_path(spark, "document-tables"),
                                    (*REPORT_TABLES, "indicadores_economicos"))
     return refresh_documents(tables, collection_dir or default_location(spark, "country_documents"))

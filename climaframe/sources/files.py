@@ -3,14 +3,16 @@ collections and warehouse tables stored as Parquet."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climaframe import schema as S
+from climaframe.sources.snapshots import read_snapshot
 
 # CSV dialect used for both writing and reading, so text round-trips exactly:
 # quotes are doubled (RFC 4180), white space is never trimmed, a null is an
@@ -27,11 +29,13 @@ CSV_OPTIONS: dict[str, str] = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Reading only: a quoted field may hold line breaks, and with a null marker that never
-# occurs a quoted empty string stays text while an empty field is null.
-CSV_READ_OPTIONS: dict[str, str] = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\u0000", "inferSchema": "false"}
+# Reading only: with a null marker that never occurs, a quoted empty string stays text while
+# an empty field is null. A row with too few or too many fields fails the read, whichever
+# columns are used: it is how a line break within a field shows when none is expected.
+CSV_READ_OPTIONS: dict[str, str] = CSV_OPTIONS | {"nullValue": "\u0000", "inferSchema": "false", "mode": "FAILFAST",
+                                                  "columnPruning": "false"}
 
-# Files with line breaks in fields are read by one task each, so their size is bounded.
+# Files that may have line breaks in fields are read by one task each, so their size is bounded.
 CSV_ROWS_PER_FILE = 1_000_000
 
 
@@ -46,37 +50,84 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS, **bound).csv(path)
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    """Without ``multi_line``, many tasks share a large file."""
+    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read header CSV and select ``schema``'s columns *by header name*.
 
     Every field is read as text first (a Spark CSV schema binds by position,
     so a declared schema must not be applied to a wide file), then cast to its
     declared type.  Only an empty field is null; the text ``NA`` stays text.
-    The text ``NaN`` of a floating column becomes null.
+    The text ``NaN`` of a floating column becomes null. Set ``multi_line`` for files with line
+    breaks in fields; each is then read by one task.
     """
     from climaframe.sources.panels import select_declared
 
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return select_declared(text, schema)
+    return select_declared(_csv_reader(spark, multi_line).csv(path), schema)
+
+
+def _parsed(name: str, dtype: T.DataType) -> Column:
+    """A text field as its declared type, or null if it does not parse. Casts alone would
+    read 2020.5 as the integer 2020 and 1d as a double."""
+    text = F.col(f"`{name}`")
+    value = text.try_cast(dtype)
+    if isinstance(dtype, T.IntegralType):
+        return F.when(text.rlike(r"^[+-]?[0-9]+$"), value)
+    if isinstance(dtype, T.FractionalType):
+        return F.when(~text.rlike(r"[0-9.][dDfF]$"), value)
+    return value
 
 
-def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
+    """All fields as text, named by position."""
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    return _csv_reader(spark, multi_line).schema(as_text).option("enforceSchema", "true").csv(path)
+
+
+def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Bulk-load header CSV into ``schema`` by position.
 
     The header line is skipped, an empty field is null, and any field that does
     not parse as its type fails the whole load: every action raises, whichever columns
-    it reads, and no rows are returned.
+    it reads, and no rows are returned. ``csv_faults`` lists such fields.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    text = (spark.read.schema(as_text).options(**CSV_READ_OPTIONS)
-            .option("enforceSchema", "true").option("mode", "FAILFAST").csv(path))
-    typed = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in schema.fields}
+    text = _csv_text(spark, path, schema, multi_line)
+    typed = {f.name: _parsed(f.name, f.dataType) for f in schema.fields}
     bad = reduce(lambda a, b: a | b, [F.col(f"`{n}`").isNotNull() & value.isNull() for n, value in typed.items()])
     checked = text.where(F.when(bad, F.raise_error(F.lit("a field does not parse as its declared type")).cast("boolean"))
                          .otherwise(F.lit(True)))
     return checked.select(*[value.alias(n) for n, value in typed.items()])
 
 
+def csv_faults(spark: SparkSession, path: str, schema: T.StructType, context: Sequence[str] = (),
+               multi_line: bool = False) -> DataFrame:
+    """Every field of header CSV files that keeps ``load_csv_typed`` from loading them.
+
+    One row for each: file, the row's ``context`` columns as text, column_name and value, the field's text. An
+    empty field is null, never bad.
+    """
+    text = _csv_text(spark, path, schema, multi_line).select("*", F.col("_metadata.file_path").alias("file"))
+    bad = [F.when(F.col(f"`{f.name}`").isNotNull() & _parsed(f.name, f.dataType).isNull(),
+                  F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").alias("value")))
+           for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    return text.select("file", *context, F.inline(F.array_compact(F.array(*bad))))
+
+
+def load_csv_checked(spark: SparkSession, path: str, schema: T.StructType, target: str, context: Sequence[str] = (),
+                     multi_line: bool = False) -> DataFrame:
+    """Store the typed rows of all CSV files under ``path`` at ``target``, unless a field is bad.
+
+    Returns ``csv_faults``. With any fault, no row of any file is loaded.
+    """
+    faults = csv_faults(spark, path, schema, context, multi_line)
+    if faults.isEmpty():
+        load_csv_typed(spark, path, schema, multi_line).write.mode("overwrite").parquet(target)
+    return faults
+
+
 # ---------------------------------------------------------------------------
 # Nested document collections
 # ---------------------------------------------------------------------------
@@ -144,8 +195,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
             .select(*table.column_names))
 
 
-def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in S.LOAD_ORDER}
+def read_warehouse(spark: SparkSession, root: str, version: int | None = None) -> dict[str, DataFrame]:
+    """All 13 stored tables: those of the latest published version, or of the one with the
+    number ``version``. A folder without versions holds each table under its name."""
+    snapshot = read_snapshot(spark, root, version)
+    if snapshot is None and version is not None:
+        raise ValueError(f"no version {version} of the warehouse at {root}")
+    folders = {name: snapshot.folders[name].removesuffix(f"/{name}") for name in S.LOAD_ORDER} if snapshot else {}
+    return {name: read_table(spark, f"{root.rstrip('/')}/{folders.get(name, '')}", name) for name in S.LOAD_ORDER}
 
 
 def write_tables(tables: dict[str, DataFrame], root: str, partitioned: bool = True,

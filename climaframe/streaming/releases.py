@@ -1,28 +1,28 @@
 """Structured Streaming ingest of panel releases.
 
 Rows arrive in any order; an older version arriving after a newer one must
-not replace it.  Each micro-batch is reduced to its own latest versions and
-appended to a merge-on-read store (``plans.releases``) under a fresh id, so:
+not replace it.  Each micro-batch is merged into the stored current panel
+(``plans.releases.update_panel``), so:
 
 * the streaming checkpoint records which files each batch read, and the merge drops
   what a batch replayed after a restart repeats: no row is lost or counted twice, also
-  when several streams, or a stream with a new checkpoint, feed one store;
-* a late, older row lands in the store but never wins the latest-version merge;
-* a micro-batch costs its own size; nothing already stored is rewritten.
+  when a stream with a new checkpoint goes on with the same table;
+* a late, older row never wins the latest-version merge;
+* a micro-batch rewrites only the buckets that hold its countries, and readers merge nothing.
 
-The current panel, and aggregates over it, are read from the store.
+Streams that feed one table must run one after the other.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climaframe.functions import literal_table, nan_as_null
-from climaframe.plans.releases import apply_release, read_current
+from climaframe.plans.releases import read_panel, update_panel
 from climaframe.session import scratch_path
+from climaframe.sources.panels import read_input
 
 
 def stream_panel(spark: SparkSession, directory: str, schema: T.StructType,
@@ -38,15 +38,15 @@ def stream_panel(spark: SparkSession, directory: str, schema: T.StructType,
     return reader.parquet(directory)
 
 
-def ingest_release_stream(stream: DataFrame, store_dir: str, checkpoint_dir: str,
+def ingest_release_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                           available_now: bool = True, processing_time: str | None = None):
-    """Start the upsert of a release stream into the store at ``store_dir``.
+    """Start the upsert of a release stream into the current panel at ``table_dir``.
 
     With ``available_now`` the query processes everything available and stops;
     otherwise it runs on a ``processing_time`` trigger.  Returns the query.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_release(batch, store_dir)
+        update_panel(batch, table_dir)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -63,19 +63,14 @@ def release_totals(current: DataFrame) -> DataFrame:
 
 
 def run_release_stream(spark: SparkSession, directory: str, schema: T.StructType, file_glob: str,
-                       store_dir: str, checkpoint_dir: str,
+                       table_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the available release files into the store and return the current panel."""
+    """Drain the available release files into the table and return the current panel."""
     query = ingest_release_stream(
-        stream_panel(spark, directory, schema, file_glob, max_files_per_trigger), store_dir, checkpoint_dir)
+        stream_panel(spark, directory, schema, file_glob, max_files_per_trigger), table_dir, checkpoint_dir)
     query.awaitTermination()
-    try:
-        return read_current(spark, store_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No batch has been applied yet, so the store does not exist.
-        return literal_table(spark, schema, [])
+    panel = read_panel(spark, table_dir)
+    return literal_table(spark, schema, []) if panel is None else panel
 
 
 # ---------------------------------------------------------------------------
@@ -83,15 +78,16 @@ def run_release_stream(spark: SparkSession, directory: str, schema: T.StructType
 # ---------------------------------------------------------------------------
 
 
-def _panel_schema(spark: SparkSession, data_dir: str) -> T.StructType:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/co2_panel.parquet").schema
-
-
 def release_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the emissions panel into a fresh store and return the upserted current panel."""
-    run = scratch_path(spark, "release-stream")
-    return run_release_stream(spark, data_dir, _panel_schema(spark, data_dir), "co2_panel.parquet",
-                              f"{run}/store", f"{run}/checkpoint")
+    """Stream the emissions panel into a fresh table and return the upserted current panel.
+
+    The panel may be one Parquet file or a folder of part files.
+    """
+    run, name = scratch_path(spark, "release-stream"), "co2_panel.parquet"
+    panel = read_input(spark, data_dir, "co2_panel")
+    single = any(file.endswith(f"/{name}") for file in panel.inputFiles())
+    folder, files = (data_dir, name) if single else (f"{data_dir.rstrip('/')}/{name}", "*")
+    return run_release_stream(spark, folder, panel.schema, files, f"{run}/panel", f"{run}/checkpoint")
 
 
 def stream_release_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:

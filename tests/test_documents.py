@@ -89,6 +89,16 @@ def test_doc_reports_skip_nulls_and_count_repeats(spark):
     regions = [tuple(r) for r in DOC.doc_emissions_by_region(docs).collect()]
     assert regions == [("North", 2.0), (None, 2.0)]
     mix = {r["pais"]: (r["consumo_renovavel"], r["consumo_nao_renovavel"]) for r in DOC.doc_energy_mix(docs).collect()}
-    assert mix == {"Same": (None, 0.0), "Other": (0.0, 0.0)}
+    assert mix == {"Same": (0.0, 0.0), "Other": (0.0, 0.0)}
     series = DOC.document_emission_series(docs).where(F.col("pais") == "Same").first()["series"]
     assert [tuple(e) for e in series] == [(2020, 4.0)]
+
+
+def test_a_bucket_of_nulls_is_zero_and_ranks_so(spark):
+    from climaframe import schema as S
+
+    # Made-up documents: only nulls, a negative value and no renewable source at all.
+    energy = {"Nulls": [(2020, "Hydro", None)], "Negative": [(2020, "Wind", -1.0)], "Coal": [(2020, "Coal", 3.0)]}
+    docs = spark.createDataFrame([(n, n, None, [], e, []) for n, e in energy.items()], S.DOCUMENT_SCHEMA)
+    assert [tuple(r) for r in DOC.doc_energy_mix(docs).collect()] == [
+        ("Coal", 0.0, 3.0), ("Nulls", 0.0, 0.0), ("Negative", -1.0, 0.0)]

@@ -23,6 +23,7 @@ from climaframe.sources.files import (
     write_documents,
 )
 from climaframe.sources.panels import ingest_co2_panel, read_input
+from climaframe.sources.snapshots import read_snapshot
 
 
 def test_csv_round_trip_keeps_text_nan_and_microseconds(spark, scratch):
@@ -113,9 +114,10 @@ def test_year_keyed_tables_are_stored_by_year(spark, scratch, small_inputs):
     stored = read_warehouse(spark, target)
     facts = stored["emissao_poluentes"]
     years = sorted(r["ano"] for r in facts.select("ano").distinct().collect())
-    folders = sorted(n for n in os.listdir(f"{target}/emissao_poluentes") if n.startswith("ano="))
+    parts = read_snapshot(spark, target).folders
+    folders = sorted(n for n in os.listdir(f"{target}/{parts['emissao_poluentes']}") if n.startswith("ano="))
     assert folders == [f"ano={y}" for y in years]
-    assert not any(n.startswith("ano=") for n in os.listdir(f"{target}/paises"))
+    assert not any(n.startswith("ano=") for n in os.listdir(f"{target}/{parts['paises']}"))
     assert facts.columns == S.TABLES["emissao_poluentes"].column_names
     one_year = facts.where(F.col("ano") == years[0])
     assert "PartitionFilters: [isnotnull(ano" in explain_text(one_year)

@@ -8,7 +8,7 @@ import os
 import pytest
 from conftest import assert_same, duck
 
-from climaframe.plans import audits, documents, releases, reports, tables, validation, warehouse
+from climaframe.plans import audits, documents, profiles, quarantine, releases, reports, tables, validation, warehouse
 
 CASES = {
     "build_regions": (tables.build_regions_job, tables.BUILD_REGIONS_SQL),
@@ -67,6 +67,12 @@ CASES = {
     "panel_repeated_rows": (audits.panel_repeated_rows_job, audits.PANEL_REPEATED_ROWS_SQL),
     "revision_history": (audits.revision_history_job, audits.REVISION_HISTORY_SQL),
     "country_name_conflicts": (audits.country_name_conflicts_job, audits.COUNTRY_NAME_CONFLICTS_SQL),
+    "region_suggestions": (audits.region_suggestions_job, audits.REGION_SUGGESTIONS_SQL),
+    "warehouse_quarantine_load": (quarantine.warehouse_quarantine_load_job, quarantine.QUARANTINE_LOAD_SQL),
+    "country_year_profile": (profiles.country_year_profile_job, profiles.COUNTRY_YEAR_PROFILE_SQL),
+    "emission_drivers": (profiles.emission_drivers_job, profiles.EMISSION_DRIVERS_SQL),
+    "series_gaps": (profiles.series_gaps_job, profiles.SERIES_GAPS_SQL),
+    "release_vintages": (profiles.release_vintages_job, profiles.RELEASE_VINTAGES_SQL),
     "running_total_breaks": (audits.running_total_breaks_job, audits.RUNNING_TOTAL_BREAKS_SQL),
 }
 

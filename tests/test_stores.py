@@ -55,9 +55,9 @@ def test_any_bad_field_fails_every_action(spark, scratch):
     schema = T.StructType.fromDDL("iso_code string, ano int, v double")
     rows = [("A\nB", 1, 0.5), ("", None, None), ("x\r\ny,\"z\" ", 3, float("nan")), (None, 4, 1.0)]
     write_csv(spark.createDataFrame(rows, schema), f"{scratch}/good")
-    got = {r.ano: r.iso_code for r in load_csv_typed(spark, f"{scratch}/good", schema).collect()}
+    got = {r.ano: r.iso_code for r in load_csv_typed(spark, f"{scratch}/good", schema, multi_line=True).collect()}
     assert got == {1: "A\nB", None: "", 3: "x\r\ny,\"z\" ", 4: None}
-    assert {r.iso_code for r in read_csv_by_name(spark, f"{scratch}/good", schema).collect()} == set(got.values())
+    assert {r.iso_code for r in read_csv_by_name(spark, f"{scratch}/good", schema, multi_line=True).collect()} == set(got.values())
     bad = spark.createDataFrame([("A", "1", "2"), ("B", "twenty", "3")], "iso_code string, ano string, v string")
     write_csv(bad, f"{scratch}/bad")
     loaded = load_csv_typed(spark, f"{scratch}/bad", schema)

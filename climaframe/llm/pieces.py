@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import heapq
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -11,6 +13,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ CACHED = 500_000  # units from which a task forgets those it has seen
 TEXTS_AT_ONCE = 500
 UNITS_AT_ONCE = 20_000
 UNKNOWN = 10.0  # a character without a piece scores this much below the worst piece
+FLATTEN = 100  # ranks from which the frequency of pieces falls off; see piece_scores
 
 
 @dataclass
@@ -72,12 +76,26 @@ def _unit_pattern(pieces: list[str]) -> str:
     return r" *[^ ]+| +"
 
 
+def piece_scores(scores: list[float]) -> list[float]:
+    """Log-probabilities of pieces from the scores of their model.
+
+    A unigram model has them. A BPE model numbers its merges instead, 0, -1, -2 and so on,
+    and sums of such ranks mean nothing. They tell how frequent a piece is, though: its
+    probability is taken to be in inverse proportion to its rank plus ``FLATTEN``.
+    """
+    if any(score != int(score) for score in scores):
+        return scores
+    shares = [1 / (min(-score, len(scores)) + FLATTEN) for score in scores]
+    total = sum(shares)
+    return [math.log(share / total) for share in shares]
+
+
 def load_pieces(model_file: str) -> Pieces:
-    """Read the pieces and scores of a SentencePiece model with byte fallback."""
+    """Read the pieces of a SentencePiece model and score them; see ``piece_scores``."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    ids, data, byte_ids = {}, [], [0] * 256
+    plain, data, byte_ids = {}, [], [0] * 256
     for i in range(len(model)):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
@@ -86,8 +104,10 @@ def load_pieces(model_file: str) -> Pieces:
         elif model.is_control(i) or model.is_unknown(i):
             data.append(b"")
         else:
-            ids[piece.replace(SPACE, " ")] = (i, max(model.get_score(i), -1e6))
+            plain[piece.replace(SPACE, " ")] = i
             data.append(piece.replace(SPACE, " ").encode())
+    scores = piece_scores([model.get_score(i) for i in plain.values()])
+    ids = {piece: (i, score) for (piece, i), score in zip(plain.items(), scores)}
     if any(re.search("[^ ] ", p) for p in ids):
         raise ValueError("a piece spans two words")
     return Pieces(ids, data, byte_ids, _unit_pattern(list(ids)))
@@ -289,15 +309,29 @@ class Encoder:
         return ids, begin[first], n_best
 
 
+def decode_column(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
+    """The text of each row of piece ids; null ids give a null text."""
+    data = pa.array(pieces.data, pa.binary()).take(ids.flatten())
+    offsets = pa.array(np.cumsum(np.append(0, pc.fill_null(ids.value_lengths(), 0))), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, data, mask=ids.is_null()), b"")
+    joined = pc.binary_replace_slice(joined, 0, 1, b"")  # the space that encoding puts first
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:  # the ids of a text never end within a character, but others may
+        return pa.array([t and t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
+
+
 def encode_texts(docs: DataFrame, pieces: Pieces, n_best: int = 3, key: str = "doc_id", text: str = "text",
-                 keep: tuple[str, ...] = ()) -> DataFrame:
+                 check: bool = False) -> DataFrame:
     """Encode every whole text into piece ids.
 
     Returns ``key``, ids (the best segmentation) and n_best: up to ``n_best`` segmentations
     in order, each with its score and the changes to ``ids`` (start, length and new ids).
     Characters without a piece become byte pieces. An empty text has no ids; a null text
-    has null in both columns. Of equal scores, any order may come. The columns ``keep``
-    follow as they are; others are not read.
+    has null in both columns. Of equal scores, any order may come. Other columns are not read.
+
+    With ``check``, the ids are decoded again at once, and two columns follow: decoded_sha256, the
+    digest of the decoded text, and restored, whether it equals the given one.
     """
     changes = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))]))
     kind = pa.list_(pa.struct([("score", pa.float64()), ("changes", changes)]))
@@ -306,50 +340,40 @@ def encode_texts(docs: DataFrame, pieces: Pieces, n_best: int = 3, key: str = "d
         encoder = Encoder(pieces, n_best)
         for whole in batches:
             for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(first, TEXTS_AT_ONCE)
-                texts = batch.column(1).to_pylist()
+                keys, given = whole.slice(first, TEXTS_AT_ONCE).columns
+                texts = given.to_pylist()
                 ids, offsets, ways = encoder.encode(texts)
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=pa.array([t is None for t in texts]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(ways, kind), *batch.columns[2:]],
-                                                 [key, "ids", "n_best", *keep])
-
-    rows = docs.select(key, text, *keep)
-    return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids array<int>, n_best array<struct<"
-                                "score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>" + _declared(rows, keep))
-
-
-def _declared(rows: DataFrame, columns: tuple[str, ...]) -> str:
-    """The columns as the rest of a schema string."""
-    return "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
-
-
-def decode_ids(encoded: DataFrame, pieces: Pieces, key: str = "doc_id", ids: str = "ids",
-               keep: tuple[str, ...] = ()) -> DataFrame:
-    """(key, text) and the columns ``keep`` for every row of piece ids; null ids give a null text."""
+                columns = {key: keys, "ids": ids, "n_best": pa.array(ways, kind)}
+                if check:
+                    decoded = decode_column(ids, pieces)
+                    data = decoded.cast(pa.binary()).to_pylist()
+                    columns["decoded_sha256"] = pa.array([None if t is None else hashlib.sha256(t).hexdigest() for t in data])
+                    columns["restored"] = pc.or_(pc.fill_null(pc.equal(decoded, given), False), pc.and_(decoded.is_null(), given.is_null()))
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return docs.select(key, text).mapInArrow(
+        run, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>, n_best array<struct<"
+             "score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>"
+             + (", decoded_sha256 string, restored boolean" if check else ""))
+
+
+def decode_ids(encoded: DataFrame, pieces: Pieces, key: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """(key, text) for every row of piece ids; null ids give a null text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(first, TEXTS_AT_ONCE)
-                texts = [b"".join([pieces.data[i] for i in row.values.to_pylist()])[1:].decode("utf-8", "replace")
-                         if row.is_valid else None for row in batch.column(1)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), *batch.columns[2:]],
-                                                 [key, "text", *keep])
+                yield pa.RecordBatch.from_arrays([batch.column(0), decode_column(batch.column(1), pieces)], [key, "text"])
 
-    rows = encoded.select(key, ids, *keep)
-    return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, text string" + _declared(rows, keep))
+    return encoded.select(key, ids).mapInArrow(run, f"`{key}` {encoded.schema[key].dataType.simpleString()}, text string")
 
 
 def document_pieces_job(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids and three best segmentations of every stored document, and what its ids decode to.
 
-    decoded_sha256 is the digest of the decoded text; restored says whether it equals the stored one.
-
     ``model_file`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    docs = read_input(spark, data_dir, "documents").withColumn("text_sha256", F.sha2("text", 256))
-    encoded = encode_texts(docs, pieces, keep=("text_sha256",)).withColumn("piece_ids", F.col("ids"))
-    decoded = decode_ids(encoded, pieces, keep=("piece_ids", "n_best", "text_sha256"))
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), F.col("piece_ids").alias("ids"), "n_best", "decoded_sha256",
-        F.col("decoded_sha256").eqNullSafe(F.col("text_sha256")).alias("restored"))
+    encoded = encode_texts(read_input(spark, data_dir, "documents"), pieces, check=True)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "n_best", "decoded_sha256", "restored")

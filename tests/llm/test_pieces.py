@@ -3,10 +3,14 @@
 import hashlib
 import os
 import random
+import struct
 
+import duckdb
+import pyarrow as pa
 import pytest
+import sentencepiece
 
-from climaframe.llm.pieces import (Encoder, Pieces, best_segmentations, decode_ids, document_pieces_job, encode_texts,
+from climaframe.llm.pieces import (Encoder, Pieces, best_segmentations, decode_column, decode_ids, document_pieces_job, encode_texts,
                                    load_pieces, segmentations)
 
 TEXTS = [None, "", " ", "a", "  two  spaces ", "line\nbreak\t\r\n", "漢字 é ² m². x_1", "▁ is a sign", "\u0000﷐", "🙂" * 3,
@@ -75,3 +79,41 @@ def test_every_stored_document_is_decoded_again(spark, pieces, scratch):
     assert len(rows) == len(TEXTS) and all(r.restored for r in rows)
     assert {r.doc_id: r.decoded_sha256 for r in rows} == {
         i: None if t is None else hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(TEXTS)}
+
+
+def _field(number: int, value: bytes | int | float) -> bytes:
+    """One field of a protocol buffer."""
+    if isinstance(value, float):
+        return bytes([number << 3 | 5]) + struct.pack("<f", value)
+    return bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
+
+
+def test_a_unigram_model_gives_the_ways_and_scores_of_its_own_library(scratch):
+    # A model written by hand: made-up pieces with made-up log-probabilities.
+    rng = random.Random(7)
+    names = ["a", "b", "c", "▁", *sorted({rng.choice(["", "▁"]) + "".join(rng.choices("abc", k=rng.randint(1, 3))) for _ in range(25)} - set("abc"))]
+    listed = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((n, -1 - 8 * rng.random(), 1) for n in names)]
+    model = b"".join(_field(1, _field(1, n.encode()) + _field(2, score) + _field(3, kind)) for n, score, kind in listed)
+    model += _field(2, _field(3, 1)) + _field(3, _field(1, b"identity") + _field(3, 1) + _field(4, 0) + _field(5, 1))
+    with open(f"{scratch}/unigram.model", "wb") as file:
+        file.write(model)
+    library = sentencepiece.SentencePieceProcessor(model_file=f"{scratch}/unigram.model")
+    own = load_pieces(f"{scratch}/unigram.model")
+    for _ in range(50):
+        text = " ".join("".join(rng.choices("abc", k=rng.randint(1, 6))) for _ in range(3))
+        want = [(sum(library.get_score(i) for i in ids), tuple(ids)) for ids in library.nbest_encode_as_ids(text, 5)]
+        got = segmentations(" " + text, own, 5)
+        assert [score for score, _ in got] == pytest.approx([score for score, _ in want], abs=1e-4)
+        # Of ways that score as much as the last one, either side may take any.
+        assert {ids for s, ids in got if s > got[-1][0] + 1e-4} == {ids for s, ids in want if s > want[-1][0] + 1e-4}
+
+
+def test_merge_ranks_give_about_as_few_pieces_as_merging(data_root, pieces):
+    texts = [t for t, in duckdb.sql(f"SELECT text FROM '{data_root}/sf0.01/documents.parquet' WHERE text IS NOT NULL").fetchall()]
+    merged = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert len(Encoder(pieces, 1).encode(texts)[0]) <= 1.02 * sum(map(len, merged.encode(texts)))
+
+
+def test_ids_that_end_within_a_character(pieces):
+    ids = pa.array([[pieces.ids[" a"][0], pieces.byte_ids[0xC3]], None, []], pa.list_(pa.int32()))
+    assert decode_column(ids, pieces).to_pylist() == ["a\ufffd", None, ""]

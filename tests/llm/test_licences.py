@@ -1,5 +1,7 @@
 """Licence rules on hand-made texts."""
 
+import random
+
 from climaframe.llm.licences import SENTENCES, scan_licences
 
 CASES = [
@@ -11,9 +13,10 @@ CASES = [
     ("GNU General Public License, version 3. Or (at your option) any later version.", ["GPL-3.0-or-later"],
      ["gpl-3-name", "or-later"], []),
     ("We discuss the MIT License in passing", [], [], []),
-    ("Licensed under the Apache License, Version 2.0. All rights reserved!", ["Apache-2.0", "proprietary"],
+    ("Licensed under the Apache License, Version 2.0. All rights reserved!", ["Apache-2.0"],
      ["apache-2-name", "all-rights"], []),
-    (". ".join(SENTENCES[i][0] for i in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")), ["BSD-3-Clause"],
+    ("All rights reserved.", ["proprietary"], ["all-rights"], []),
+    (". ".join(SENTENCES[i][0].replace("{name}", "the holder") for i in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")), ["BSD-3-Clause"],
      ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"], []),
     (". ".join(SENTENCES[i][0] for i in ("bsd-source", "bsd-grant")), [], ["bsd-source", "bsd-grant"], ["bsd-source", "bsd-grant"]),
     ("no licence " * 50_000, [], [], []),
@@ -55,8 +58,21 @@ the Free Software Foundation{} either version {} of the License, or
 
 This program is distributed in the hope that it will be useful.
 """
-WRAPPED = [(MIT, ["MIT"]), ("MIT License\n" + MIT, ["MIT"]), (BSD, ["BSD-3-Clause", "proprietary"]),
-           (BSD[:BSD.index("3)")], ["BSD-2-Clause", "proprietary"]), (GPL.format(":", ",", 3), ["GPL-3.0-or-later"]),
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ISC = """Copyright (c) 2020, A. Writer
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+WRAPPED = [(MIT, ["MIT"]), ("MIT License\n" + MIT, ["MIT"]), (BSD, ["BSD-3-Clause"]),
+           (BSD.replace("the copyright holder", "Example\n   Inc. Ltd. & Sons"), ["BSD-3-Clause"]),
+           (BSD[:BSD.index("3)")], ["BSD-2-Clause"]), (MPL, ["MPL-2.0"]), (ISC, ["ISC"]), ("ISC License\n\n" + ISC, ["ISC"]),
+           (GPL.replace("General", "Lesser General").format(";", ";", 2.1), ["LGPL-2.1-or-later"]),
+           (GPL.replace("General", "Affero General").format(":", ",", 3), ["AGPL-3.0-or-later"]), (GPL.format(":", ",", 3), ["GPL-3.0-or-later"]),
            (GPL.format(";", ";", 2), ["GPL-2.0-or-later"]), (GPL.format(";", ";", 3), ["GPL-3.0-or-later"]),
            ("SPDX-License-Identifier: MIT", ["MIT"])]
 
@@ -80,3 +96,61 @@ def test_licences_of_hand_made_texts(spark):
     got = {r.doc_id: (r.licences, r.identifiers, r.unread) for r in scan_licences(docs).collect()}
     assert got == {i: c[1:] for i, c in enumerate(CASES)}
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def line_by_line(text: str) -> list[str]:
+    """The identifiers of a text without comment signs, found by trying every wording at every line and sentence."""
+    parts: list[tuple[list[str], bool]] = []  # words, and whether a sentence ends after them
+    for line in text.lower().split("\n"):
+        words, part = line.split(), []
+        if not any(c.isascii() and c.isalnum() for c in line) and parts:
+            parts[-1] = (parts[-1][0], True)
+        for word in words:
+            end = word.rstrip("\"')]}>*/_-")[-1:] in tuple(".!?:;") and word != "spdx-license-identifier:"
+            part += "".join(c if c.isascii() and c.isalnum() or c == "." else " " for c in word.rstrip(".!?:;")).split()
+            if end:
+                parts.append((part, True))
+                part = []
+        if part:
+            parts.append((part, False))
+    found, at = [], 0
+    wordings = sorted(((w.split(), name) for name, ways in SENTENCES.items() for w in ways), key=lambda w: -len(" ".join(w[0])))
+    while at < len(parts):
+        hit = None
+        for wording, name in wordings:
+            words, last = [], at
+            while last < len(parts) and hit is None and len(words) < len(wording) + 40:
+                words += parts[last][0]
+                last += 1
+                if fits(words, wording) or (len(words[0]) == 1 and fits(words[1:], wording)):
+                    hit = name, last
+                if parts[last - 1][1]:
+                    words.append(";")
+            if hit:
+                break
+        at = hit[1] if hit else at + 1
+        found += [hit[0]] if hit else []
+    return found
+
+
+def fits(words: list[str], wording: list[str]) -> bool:
+    """Whether the words are the wording, with 1 to 12 words for each name, which alone may hold a sentence end."""
+    if not wording or not words:
+        return not wording and not words
+    if wording[0] == "{name}":
+        return words[0] != ";" and any(fits(words[n:], wording[1:]) for n in range(1, len(words))
+                                       if 0 < n - words[:n].count(";") <= 12)
+    return words[0] == wording[0] and fits(words[1:], wording[1:])
+
+
+def test_equals_a_line_by_line_search(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(150):  # notices and loose sentences with prose between, wrapped anywhere
+        pieces = [rng.choice([t for t, _ in WRAPPED] + ["We mention the MIT License here", "Plain prose. More of it", "All rights reserved."]
+                             + [w.replace("{name}", "some made up firm") for ways in SENTENCES.values() for w in ways]) for _ in range(3)]
+        words = " \n\n ".join(pieces).split(" ")
+        texts.append("".join(w + rng.choice([" ", " ", " ", "\n"]) for w in words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.identifiers for r in scan_licences(docs).collect()}
+    assert got == {i: line_by_line(t) for i, t in enumerate(texts)}

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaframe.llm.common import pair_cells, stage
+from climaframe.llm.common import join_groups, pair_cells, stage
 from climaframe.llm.graph import connected_components, local_roots
 from climaframe.sources.panels import read_input
 
@@ -34,12 +34,12 @@ def sign_hashes(vectors: DataFrame, tables: int, planes: int) -> DataFrame:
                 sides = (x @ _planes(dimension, tables, planes) > 0).reshape(len(x), tables, planes)
                 yield rows.assign(signs=list((sides @ weights).astype(np.int32)))
 
-    element = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInPandas(run, f"node long, vector {element}, signs array<int>")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema.fields)
+    return vectors.mapInPandas(run, f"{kinds}, signs array<int>")
 
 
 def _cell_links(part: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links within one cell: per vector, the new ones' number and the lowest node it reaches.
+    """Links within one cell: per vector, the number of new ones, copies included, and the lowest node it reaches.
 
     A pair counts in the first table where its hashes agree, and in the cell of its own
     two chunks, so each is counted once.
@@ -68,7 +68,8 @@ def _cell_links(part: pd.DataFrame, threshold: float) -> pd.DataFrame:
     new = np.ones(len(i), dtype=bool) if not across else chunk[i] != chunk[j]
     for earlier in range(table):
         new &= signs[i, earlier] != signs[j, earlier]
-    links = np.bincount(i[new], minlength=len(nodes)) + np.bincount(j[new], minlength=len(nodes))
+    copies = part["copies"].to_numpy()
+    links = (np.bincount(i[new], copies[j[new]], len(nodes)) + np.bincount(j[new], copies[i[new]], len(nodes))).astype(np.int64)
     root = local_roots(len(nodes), i, j)
     kept = np.unique(np.concatenate([i, j]))
     return pd.DataFrame({"node": nodes[kept], "links": links[kept], "root": nodes[root[kept]]})
@@ -85,7 +86,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, tables: int = TA
 
     ``key`` must be an integer without repeats. Returns ``key``, n_links (vectors linked
     directly), component_id (smallest key reachable, itself included) and kept (whether
-    the row is that smallest one). Identical vectors link like others. Null, empty and zero
+    the row is that smallest one). Identical vectors link like others, but are compared with the
+    rest once, however many there are. Null, empty and zero
     vectors and those with null or non-finite components link with nothing; vectors of
     different lengths never link. Other columns of ``vectors`` are not read.
     """
@@ -93,9 +95,12 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, tables: int = TA
     finite = ("size({0}) > 0 and forall({0}, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
               " and exists({0}, x -> x <> 0)").format("vector")
     usable = vectors.select(F.col(key).cast("long").alias("node"), F.col(vector).alias("vector")).where(finite)
-    hashed = stage(sign_hashes(usable, tables, planes), "embedding-signs")
+    usable = usable.withColumn("digest", F.concat_ws(",", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
+    distinct = (usable.groupBy("digest").agg(F.min("node").alias("node"), F.any_value("vector").alias("vector"),
+                                             F.count("*").alias("copies")))
+    hashed = stage(sign_hashes(distinct, tables, planes), "embedding-signs")
     units = max(1, -(-hashed.count() // UNIT_ROWS))
-    keyed = (hashed.select("*", F.posexplode("signs").alias("table", "sign"))
+    keyed = (hashed.drop("digest").select("*", F.posexplode("signs").alias("table", "sign"))
              .withColumn("unit", F.pmod(F.xxhash64("sign"), F.lit(units))))
     cells = pair_cells(keyed, ["table", "unit"], "node", CHUNK_ROWS)
     linked = stage(cells.groupBy("table", "unit", "left", "right")
@@ -103,8 +108,12 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, tables: int = TA
                    "embedding-links")
     counts = linked.groupBy("node").agg(F.sum("links").alias("n_links"))
     groups = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    groups = stage(hashed.select("digest", "node", "copies").join(counts.join(groups, "node", "left"), "node", "left")
+                   .select("digest", "copies", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                           F.coalesce("component", "node").alias("component")), "embedding-groups")
+    found = join_groups(usable.select("node", "digest"), groups, "digest", "copies", "node")
     component = F.coalesce("component", key)
-    return (ids.join(counts.join(groups, "node", "left"), F.col(key) == F.col("node"), "left")
+    return (ids.join(found, F.col(key) == F.col("node"), "left")
             .select(key, F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
                     component.alias("component_id"), (component == F.col(key)).alias("kept")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from climaframe.llm.common import lower_ascii, stage
+from climaframe.llm.common import join_groups, lower_ascii, stage
 from climaframe.sources.panels import read_input
 
 PREFIX_CHARS = 256
@@ -68,7 +68,8 @@ def find_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     groups = stage(digests.groupBy("digest")
                    .agg(F.max(key).alias("keep_id"), F.count("*").alias("group_size"))
                    .where("group_size > 1"), "copies-groups")
-    return digests.join(groups, "digest").select(key, "keep_id", "group_size", "digest")
+    return (join_groups(digests, groups, "digest", "group_size", key).where("keep_id is not null")
+            .select(key, "keep_id", "group_size", "digest"))
 
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

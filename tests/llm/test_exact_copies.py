@@ -3,6 +3,8 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
+
 from climaframe.llm.exact_copies import drop_exact_copies, exact_copies_job, find_exact_copies
 
 TEXTS = [None, "", "Abc", "aBC", "abd", "É", "é", "x" * 5000, "X" * 5000, "x" * 4999 + "y", "abc", "  abc", "\n",
@@ -41,3 +43,26 @@ def test_rows_that_share_a_key(spark, scratch):
     digest = {hashlib.sha256(t.encode()).hexdigest(): t for t in "abcde"}
     assert sorted((r.doc_id, digest[r.text_sha256]) for r in found) == sorted((i, t.lower()) for i, t in rows)
     assert sorted((r.doc_id, digest[r.text_sha256]) for r in found if r.kept) == want
+
+
+def test_groups_are_joined_without_a_hot_task(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from climaframe.llm.common import join_groups
+
+    rows = spark.range(20_000).select(F.col("id").alias("row"), F.when(F.col("id") % 2 == 0, "hot").otherwise(
+        (F.col("id") % 5_000).cast("string")).alias("key"))
+    rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 2").write.parquet(f"{scratch}/groups")
+    groups = spark.read.parquet(f"{scratch}/groups")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = join_groups(rows, groups, "key", "n", "row")
+        sizes = [r[0] for r in found.groupBy(F.spark_partition_id()).count().select("count").collect()]
+        assert max(sizes) < 2 * np.median(sizes)
+        assert sorted(found.collect()) == sorted(rows.join(groups, "key", "left").select("row", "key", "n").collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -25,14 +25,20 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c",
 }
-SEPARATORS = " .*_-"
 SIGNS = re.escape("".join(LOOKALIKES))
-# Letters and look-alikes, perhaps broken by separators; words spelled out with spaces, perhaps in part.
-DISGUISED = re.compile(rf"(?=.*[a-z])(?=..)[a-z{SIGNS}]+(?:[.*_-]+[a-z{SIGNS}]+)*")
-SPACED = re.compile(rf"(?<![^\W_])[a-z{SIGNS}]{{1,3}} [a-z{SIGNS}] [a-z{SIGNS}](?: [a-z{SIGNS}]{{1,3}})+(?![^\W_])")
+INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]")  # soft hyphens, zero-width spaces and joiners
+BREAK = rf"(?:(?![{SIGNS}])[\W_])+"  # white space and punctuation that may part the letters of a word
+BREAKS = re.compile(BREAK)
+# Letters and look-alikes, perhaps broken within; words spelled out letter by letter, perhaps in part; signs
+# that stand for letters throughout; one sign again and again between letters.
+DISGUISED = re.compile(rf"(?=.*[a-z])(?=..)[a-z{SIGNS}]+(?:{BREAK}[a-z{SIGNS}]+)*")
+SPACED = re.compile(rf"(?<![^\W_])(?:[a-z{SIGNS}]{{1,3}}{BREAK}[a-z{SIGNS}]{BREAK}[a-z{SIGNS}](?:{BREAK}[a-z{SIGNS}]{{1,3}})+"
+                    rf"|[a-z{SIGNS}]{BREAK}[a-z{SIGNS}]{BREAK}[a-z{SIGNS}])(?![^\W_])")
+ALL_SIGNS = re.compile(r"(?=.*[$@€+|(!].)(?=.*[0-9$@€])[0-9$@€+|(!]{3,12}")
+SIGN_BETWEEN = re.compile(r"[a-z]+([!|+($@])[a-z](?:\1[a-z]+)+")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
 STRETCHED = re.compile(r"(.)\1{3,}")  # any further repeats tell nothing more
-AMBIGUOUS = re.compile(r"[ .*_-]|(.)\1")
+AMBIGUOUS = re.compile(r" |(.)\1")
 FAITH = (0.0, 3.0, 6.0)  # an ambiguous spelling is read in several ways: "a l o n e" may be one word or two
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(3, 9)
@@ -78,14 +84,14 @@ def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
 def restore(disguised: str, letters: list[float], faith: float = 0.0) -> str:
     """The most likely plain words behind a disguised spelling, by Viterbi over its character lattice.
 
-    A letter stands for itself, a look-alike for any of its letters, a separator for
+    A letter stands for itself, a look-alike for any of its letters, a space for
     nothing or for a gap between words, and a repeated character for one more letter or
     for nothing. ``faith`` (a log-probability) favours gaps and repeated letters, as written.
     """
     paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # a path's letters are linked backwards
     before = ""
     for character in disguised:
-        gap = character in SEPARATORS
+        gap = character == " "
         options = " " if gap else LOOKALIKES.get(character, character if character.isalpha() else "")
         skipped = 0.0 if gap else 1.0 + faith if character == before else None
         before = character
@@ -120,26 +126,44 @@ class Reader:
         self.letter[ord("a"):ord("z") + 1] = True
         self.single = self.letter.copy()
         self.single[[ord(c) for c in LOOKALIKES if c < "\x80"]] = True
+        self.part = self.single.copy()
+        self.part[0x80:] = True  # bytes of other letters
+
+    def _spelled_out(self, data: np.ndarray) -> bool:
+        """Whether three letters stand alone in a row, or two between short parts."""
+        edges = np.flatnonzero(np.diff(self.part[data], prepend=False, append=False))
+        if len(edges) < 6:
+            return False
+        sizes = edges[1::2] - edges[::2]
+        alone, short = (sizes == 1) & self.single[data[edges[::2]]], sizes <= 3
+        two = alone[1:-1] & alone[2:]
+        return bool((two & alone[:-2]).any() or (two[:-1] & short[:-3] & short[3:]).any())
 
     def disguised(self, text: str, words: set[str]) -> set[str]:
-        """Spellings with look-alikes or inner separators, with a letter three times running, or spelled out."""
+        """Spellings with look-alikes or breaks inside, with a letter three times running, or spelled out."""
         cores = {t.strip(".,;:?\"')[]{}#%&*=/-_<>~`^") for t in set(text.split()) if not t.isalpha()}
+        found = {c for c in cores if ALL_SIGNS.fullmatch(c)}
         cores |= {c.strip(".,;:?!\"'()[]{}#%&*=/-_<>~`^$@+|€") for c in cores}  # an outer sign may be a letter or none
-        found = {c for c in cores if not c.isalpha() and DISGUISED.fullmatch(c)}
+        for core in cores:
+            if not core.isalpha() and DISGUISED.fullmatch(core):
+                found.add(core)
+                if between := SIGN_BETWEEN.fullmatch(core):
+                    found.add(core.replace(between[1], " "))
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-        if len(data) > 6:
+        if len(data) > 4:
             if ((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & self.letter[data[2:]]).any():
                 found.update(w for w in words if REPEATED.search(w))
-            single = self.single[data]
-            if (single[:-6] & ~single[1:-5] & single[2:-4] & ~single[3:-3] & single[4:-2] & ~single[5:-1] & single[6:]).any():
-                found.update(m[0] for m in SPACED.finditer(text))
+            if self._spelled_out(data):
+                found.update(m[0] for m in SPACED.finditer(text) if re.search("[a-z]", m[0]))
         return found
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
+        if not text.isascii():
+            text = INVISIBLE.sub("", text)
         words = set(WORD.findall(text))
         for written in self.disguised(text, words):
-            piece = STRETCHED.sub(r"\1\1\1", written)
+            piece = STRETCHED.sub(r"\1\1\1", BREAKS.sub(" ", written))
             if piece not in self.known:
                 if len(self.known) >= CACHED:
                     self.known.clear()

@@ -66,3 +66,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
              .withColumn("_key", F.when(F.col("_often").isNull(), F.col(key)).otherwise(apart))
              .join(rest, "_key", "left").withColumn("_found", F.coalesce("_often", "_rest")))
     return found.select(*rows.columns, *[F.col(f"_found.{c}").alias(c) for c in payload])
+
+
+def without_rows(docs: DataFrame, gone: DataFrame, keys: list[str], bits: int = 1 << 23) -> DataFrame:
+    """Left anti join of ``docs`` to ``gone`` that shuffles next to none of the rows that stay.
+
+    A broadcast bit set of fixed size tells for most rows that their keys are not in ``gone``; only the
+    others are joined. It fills up as ``gone`` outgrows ``bits``, and the join then does more of the work.
+    ``gone`` should be staged; ``docs`` is scanned twice. Rows with a null key stay.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    filled = (gone.select(bit.alias("_bit")).groupBy(F.expr("_bit div 64").alias("_word"))
+              .agg(F.expr("bit_or(shiftleft(1L, cast(_bit % 64 as int)))").alias("_filled")))
+    marked = (docs.withColumn("_bit", bit).withColumn("_word", F.expr("_bit div 64"))
+              .join(F.broadcast(stage(filled, "gone-rows")), "_word", "left")
+              .withColumn("_maybe", F.expr("_filled is not null and getbit(_filled, cast(_bit % 64 as int)) = 1")))
+    doubtful = marked.where("_maybe").join(gone.select(*keys), keys, "left_anti")
+    return marked.where("not _maybe").select(*docs.columns).unionByName(doubtful.select(*docs.columns))

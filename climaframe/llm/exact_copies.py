@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from climaframe.llm.common import join_groups, lower_ascii, stage
+from climaframe.llm.common import join_groups, lower_ascii, stage, without_rows
 from climaframe.sources.panels import read_input
 
 PREFIX_CHARS = 256
@@ -82,8 +82,8 @@ def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
                  .agg(F.max("keep_id").alias("keep_id"), F.count("*").alias("n")), "copies-rows")
     rows, pair = docs.withColumn("_digest", text_digest(text)), [key, "_digest"]
     several = stage(each.where((F.col(key) == F.col("keep_id")) & (F.col("n") > 1)).select(*pair), "copies-repeated")
-    others = each.where((F.col(key) != F.col("keep_id")) | (F.col("n") > 1)).select(*pair)
-    return (rows.join(others, pair, "left_anti").select(*docs.columns)
+    others = stage(each.where((F.col(key) != F.col("keep_id")) | (F.col("n") > 1)).select(*pair), "copies-gone")
+    return (without_rows(rows, others, pair).select(*docs.columns)
             .unionByName(rows.join(several, pair, "left_semi").dropDuplicates(pair).select(*docs.columns)))
 
 

@@ -8,8 +8,9 @@ shared checkpoint folder and hands the stored copy to the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from climaframe.llm.common import stage
+from climaframe.llm.common import stage, without_rows
 from climaframe.llm.exact_copies import drop_exact_copies
 from climaframe.llm.languages import fit_languages, held_out, identify_languages
 from climaframe.llm.packing import pack_texts
@@ -18,19 +19,26 @@ from climaframe.llm.toxicity import fit_toxicity, score_toxicity
 from climaframe.sources.panels import read_input
 
 TOXIC = 0.7  # score from which a document goes
+MAIN_LANGUAGE = 0.4  # share of a document's letters that one language must have
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one value beside its text, so that a filter by score needs no join back to the rows."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that score ``TOXIC`` or more."""
     model = fit_toxicity(docs, read_input(spark, sf_dir, "labels").where(~held_out()))
-    toxic = score_toxicity(docs, model).where(f"score >= {TOXIC}")
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return score_toxicity(_whole_rows(docs), model, key="row").where(f"score < {TOXIC}").select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without a letter of any learned language."""
-    found = identify_languages(docs, fit_languages(docs.where(~held_out())))
-    return docs.join(found.where("written = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Remove documents without a main language: junk without letters, texts in scripts that no learned
+    language writes, and those whose labelled spans are spread over so many languages that none has
+    ``MAIN_LANGUAGE`` of the letters."""
+    found = identify_languages(_whole_rows(docs), fit_languages(docs.where(~held_out())), key="row")
+    return found.where(f"lang_pred <> 'und' and score * written >= {MAIN_LANGUAGE}").select("row.*")
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     copies = find_near_copies(docs, shingle_words=3, max_bits=3).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without_rows(docs, stage(copies.select("doc_id"), "near-copies"), ["doc_id"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,5 +81,6 @@ def without_rows(docs: DataFrame, gone: DataFrame, keys: list[str], bits: int =
     marked = (docs.withColumn("_bit", bit).withColumn("_word", F.expr("_bit div 64"))
               .join(F.broadcast(stage(filled, "gone-rows")), "_word", "left")
               .withColumn("_maybe", F.expr("_filled is not null and getbit(_filled, cast(_bit % 64 as int)) = 1")))
-    doubtful = marked.where("_maybe").join(gone.select(*keys), keys, "left_anti")
+    # Spark would push an anti join below the bit set, to all rows; an outer join stays above it.
+    doubtful = marked.where("_maybe").join(gone.select(*keys, F.lit(True).alias("_gone")), keys, "left").where("_gone is null")
     return marked.where("not _maybe").select(*docs.columns).unionByName(doubtful.select(*docs.columns))

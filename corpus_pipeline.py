@@ -22,23 +22,29 @@ TOXIC = 0.7  # score from which a document goes
 MAIN_LANGUAGE = 0.4  # share of a document's letters that one language must have
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Each row as one value beside its text, so that a filter by score needs no join back to the rows."""
-    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+def _marked(docs: DataFrame) -> DataFrame:
+    """Each text with its row's id and a hash, which together tell rows apart where an id repeats."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("_text")).alias("row"), "text")
+
+
+def _without(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """Remove the rows that ``found`` names as in ``_marked``; the texts that stay are not shuffled."""
+    gone = stage(found.select("row.*").distinct(), name)
+    return without_rows(docs.withColumn("_text", F.xxhash64("text")), gone, ["doc_id", "_text"]).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that score ``TOXIC`` or more."""
     model = fit_toxicity(docs, read_input(spark, sf_dir, "labels").where(~held_out()))
-    return score_toxicity(_whole_rows(docs), model, key="row").where(f"score < {TOXIC}").select("row.*")
+    return _without(docs, score_toxicity(_marked(docs), model, key="row").where(f"score >= {TOXIC}"), "toxic")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents without a main language: junk without letters, texts in scripts that no learned
     language writes, and those whose labelled spans are spread over so many languages that none has
     ``MAIN_LANGUAGE`` of the letters."""
-    found = identify_languages(_whole_rows(docs), fit_languages(docs.where(~held_out())), key="row")
-    return found.where(f"lang_pred <> 'und' and score * written >= {MAIN_LANGUAGE}").select("row.*")
+    found = identify_languages(_marked(docs), fit_languages(docs.where(~held_out())), key="row")
+    return _without(docs, found.where(f"lang_pred = 'und' or score * written < {MAIN_LANGUAGE}"), "no-main-language")
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

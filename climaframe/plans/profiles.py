@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from climaframe import schema as S
 from climaframe.functions import nan_as_null
+from climaframe.operators.clustering import group_by_nearness
 from climaframe.operators.versions import latest_versions
 from climaframe.plans import tables as TB
 from climaframe.plans.validation import warehouse_table_ctes
@@ -48,6 +49,28 @@ def country_year_profile(tables: dict[str, DataFrame]) -> DataFrame:
         "iso_code", "ano", "pais", "regiao", "populacao", "pib_min", "pib_max", "total_ghg", "total_emissao", "total_consumo")
 
 
+def energy_mixes(activity: DataFrame, countries: DataFrame, year: int) -> DataFrame:
+    """Each country's shares of energy consumption by source in one year, in the order of ``ENERGY_SOURCES``.
+
+    A source without facts has share 0. Countries whose total is not above 0 have no row.
+    """
+    sources = [F.coalesce(F.sum(F.when(F.col("fonte_energia_id") == i, F.col("consumo"))), F.lit(0.0))
+               for i, *_ in S.ENERGY_SOURCES]
+    sums = (activity.where(F.col("ano") == year).groupBy("iso_code")
+            .agg(F.sum("consumo").alias("total"), F.array(*sources).alias("sums")).where("total > 0"))
+    return sums.join(countries.select("iso_code", F.col("nome").alias("pais")), "iso_code").select(
+        "iso_code", "pais", F.transform("sums", lambda value: value / F.col("total")).alias("features"))
+
+
+def energy_profile_groups(activity: DataFrame, countries: DataFrame, year: int = 2020, k: int = 5) -> DataFrame:
+    """Countries grouped with the peers whose energy mixes are most like theirs; see ``group_by_nearness``."""
+    spark = activity.sparkSession
+    path = scratch_path(spark, "energy-mixes")
+    energy_mixes(activity, countries, year).write.parquet(path)
+    return group_by_nearness(spark.read.parquet(path), k).select(
+        "iso_code", "pais", F.col("group").alias("grupo"), F.col("distance").alias("distancia"))
+
+
 def emission_drivers(tables: dict[str, DataFrame], base_year: int = 2010, target_year: int = 2020) -> DataFrame:
     """Split each country's change in emissions into four effects that add up to it.
 
@@ -123,6 +146,10 @@ def country_year_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_year_profile(_tables(spark, data_dir))
 
 
+def energy_profile_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_profile_groups(TB.build_energy_activity_job(spark, data_dir), TB.build_countries_job(spark, data_dir))
+
+
 def emission_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return emission_drivers(_tables(spark, data_dir))
 

@@ -18,10 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climaframe import schema as S
+from climaframe.functions import typed_null
+from climaframe.operators.versions import latest_versions
 from climaframe.plans import tables as TB
 from climaframe.session import scratch_path
 from climaframe.sources.files import stage_tables
-from climaframe.sources.panels import current_co2, current_energy, read_input
+from climaframe.sources.panels import (
+    current_co2,
+    current_energy,
+    ingest_co2_panel,
+    ingest_energy_panel,
+    read_input,
+    used_columns,
+)
 
 # ---------------------------------------------------------------------------
 # Extracts and the document build
@@ -84,6 +93,27 @@ def build_country_documents(countries: DataFrame, regions: DataFrame, emissions:
     )
 
 
+_CO2_COLUMNS = ("iso_code", "year", "released_at", "gdp",
+                *(c for _, _, annual, total in S.POLLUTANT_SOURCES for c in (annual, total)))
+_ENERGY_COLUMNS = ("iso_code", "year", "released_at", "gdp",
+                   *(S.energy_consumption_column(prefix) for _, _, prefix, _ in S.ENERGY_SOURCES))
+
+
+def _current_facts(rows: DataFrame, schema: T.StructType, columns: tuple[str, ...]) -> DataFrame:
+    """Current rows in which only ``columns`` are filled; the panel's other columns of ``schema`` are null."""
+    current = latest_versions(used_columns(rows, T.StructType([schema[c] for c in columns])))
+    return current.withColumns({f.name: typed_null(f.dataType) for f in schema
+                                if f.name not in columns and f.name in rows.columns})
+
+
+def stage_document_facts(co2: DataFrame, energy: DataFrame, staging_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stage the current rows of both panels with the values that documents hold."""
+    staged = stage_tables({"co2_current": ingest_co2_panel(_current_facts(co2, S.CO2_INGEST_SCHEMA, _CO2_COLUMNS)),
+                           "energy_current": ingest_energy_panel(
+                               _current_facts(energy, S.ENERGY_INGEST_SCHEMA, _ENERGY_COLUMNS))}, staging_dir)
+    return staged["co2_current"], staged["energy_current"]
+
+
 def documents_from_inputs(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame,
                           staging_dir: str | None = None) -> DataFrame:
     """Build the country documents from the raw panels and the region map.
@@ -96,10 +126,8 @@ def documents_from_inputs(raw_co2: DataFrame, raw_energy: DataFrame, region_map:
     need.  The staging write runs when this is called.
     """
     spark = raw_co2.sparkSession
-    current = stage_tables({"co2_current": current_co2(raw_co2), "energy_current": current_energy(raw_energy)},
-                           staging_dir or scratch_path(spark, "document-staging"))
-    return documents_from_current(TB.build_countries(raw_co2, raw_energy, region_map), region_map,
-                                  current["co2_current"], current["energy_current"])
+    current = stage_document_facts(raw_co2, raw_energy, staging_dir or scratch_path(spark, "document-staging"))
+    return documents_from_current(TB.build_countries(raw_co2, raw_energy, region_map), region_map, *current)
 
 
 def documents_from_current(countries: DataFrame, region_map: DataFrame, co2_cur: DataFrame,

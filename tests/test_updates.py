@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from datetime import datetime
 
 import pytest
-from conftest import RELEASE_1, RELEASE_2, collect_set, make_co2
+from conftest import RELEASE_1, RELEASE_2, collect_set, explain_text, make_co2
 from pyspark.sql import functions as F
 
 from climaframe import schema as S
@@ -21,7 +22,7 @@ from climaframe.plans.releases import merge_releases, read_panel, update_panel
 from climaframe.plans.validation import constraint_report
 from climaframe.sources import snapshots
 from climaframe.sources.files import csv_faults, load_csv_checked, load_csv_typed, read_csv_by_name, read_warehouse, write_csv
-from climaframe.sources.panels import read_input
+from climaframe.sources.panels import current_co2, read_input
 from climaframe.streaming.releases import release_stream_ingest_job
 
 
@@ -117,6 +118,52 @@ def test_document_updates_equal_a_full_build(spark, scratch, small_inputs, monke
         assert _docs(U.read_stored_documents(spark, scratch)) == expected
 
 
+def _in_plan(df, pattern):
+    """How often the plan has ``pattern``, with no join side small enough to broadcast."""
+    session = df.sparkSession
+    before = session.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return len(re.findall(pattern, explain_text(df.select("*"))))
+    finally:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _shuffles_of(df, column):
+    return _in_plan(df, rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#")
+
+
+def test_a_release_leaves_earlier_ones_where_they_are(spark, scratch, small_inputs):
+    co2, energy, region_map = small_inputs
+    U.merge_country_releases(co2, energy, region_map, scratch)
+    first = set(snapshots.read_snapshot(spark, f"{scratch}/co2").folders.values())
+    newer = co2.withColumn("released_at", F.lit(RELEASE_2).cast("timestamp_ntz")).withColumn("gdp", F.lit(1.0))
+    U.merge_country_releases(newer, energy.limit(0), region_map, scratch)
+    assert first < set(snapshots.read_snapshot(spark, f"{scratch}/co2").folders.values())
+    assert {r.gdp for r in U.stored_panel(spark, scratch, "co2").collect()} == {1.0}
+
+
+def test_additions_are_folded_once_a_bucket_has_many(spark, scratch):
+    def add(day):
+        rows = make_co2(spark, [dict(country="A", iso_code="AAA", year=2020, coal_co2=float(day), released_at=datetime(2020, 1, day))])
+        snapshots.add_to_buckets(rows, scratch, "iso_code", lambda a, b: merge_releases(a, b), most_parts=2)
+        return len(snapshots.read_snapshot(spark, scratch).folders)
+
+    assert [add(day) for day in (2, 3, 1)] == [1, 2, 1]
+    assert [r.coal_co2 for r in snapshots.read_buckets(spark, scratch).collect()] == [3.0]
+
+
+def test_whole_rows_are_shuffled_once_to_find_the_current_ones(small_inputs):
+    assert _shuffles_of(merge_releases(small_inputs[0]), "co2_per_capita") == 1
+
+
+def test_unused_columns_keep_rows_apart_without_being_shuffled(spark):
+    row = dict(country="A", iso_code="AAA", year=2020, coal_co2=1.0, cumulative_coal_co2=1.0)
+    rows = make_co2(spark, [{**row, "co2": 1.0}, {**row, "co2_per_capita": 1.0}, {**row, "co2": float("nan")}, row, row])
+    assert current_co2(rows).count() == 3
+    assert _shuffles_of(current_co2(rows), "co2_per_capita") == 0
+
+
 def test_document_differences_against_counting(spark):
     # Made-up documents: moved elements, repeats, nulls in turn, missing documents and equal ones.
     def doc(key, nome="N", regiao=("R", "North"), emissoes=(), pib=()):

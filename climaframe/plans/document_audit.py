@@ -44,7 +44,8 @@ def document_differences(stored: DataFrame, warehouse: DataFrame, groups: int =
     """(_id, part, stored_only, warehouse_only) for each part in which documents with one _id differ.
 
     The counts say how many values only one side holds; a value held three times against once leaves
-    two. A document that one side lacks holds no values there. Both frames are read twice.
+    two. A document that one side lacks holds no values there. Both frames are read once for each part
+    and once more, so hand in stored ones.
     """
     spark = stored.sparkSession
     staged = stage_tables({"stored": _digests(stored, groups), "warehouse": _digests(warehouse, groups)},
@@ -56,10 +57,12 @@ def document_differences(stored: DataFrame, warehouse: DataFrame, groups: int =
                              scratch_path(spark, "differing-documents"))["ids"]
     parts = []
     for part in PARTS:
-        values = [_values(side.join(differing, "_id", "left_semi"), part) for side in (stored, warehouse)]
-        counts = _side_by_side(*values, ["_id", "value"], F.count("*")).fillna(0, ["a", "b"])
-        parts.append(counts.groupBy("_id").agg(F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("stored_only"),
-                                               F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("warehouse_only"))
+        values = [_values(side.join(differing, "_id", "left_semi"), part).withColumn("_more", F.lit(more))
+                  for side, more in ((stored, 1), (warehouse, -1))]
+        # One shuffle of the values: how many more of each the stored document has.
+        more = values[0].unionByName(values[1]).groupBy("_id", "value").agg(F.sum("_more").alias("_more"))
+        parts.append(more.groupBy("_id").agg(F.sum(F.greatest("_more", F.lit(0))).alias("stored_only"),
+                                             F.sum(F.greatest(-F.col("_more"), F.lit(0))).alias("warehouse_only"))
                      .where("stored_only + warehouse_only > 0")
                      .select("_id", F.lit(part).alias("part"), "stored_only", "warehouse_only"))
     return reduce(DataFrame.unionByName, parts)

@@ -185,6 +185,8 @@ def test_document_differences_against_counting(spark):
     frames = [spark.createDataFrame(side, S.DOCUMENT_SCHEMA) for side in (stored, warehouse)]
     for groups in (1, 16):
         assert {tuple(r) for r in document_differences(*frames, groups=groups).collect()} == expected
+    # The values of each part are dealt out once, by document and value.
+    assert len(re.findall(r"hashpartitioning\(_id#\d+, [^\d]", explain_text(document_differences(*frames)))) == 5
 
 
 def test_faulty_csv_loads_nothing_and_lists_every_bad_field(spark, scratch):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe.functions import cut
-from climaframe.operators.similarity import normal_name, similar_names
+from climaframe.operators.similarity import most_similar_names, normal_name
 from climaframe.plans import tables as TB
 from climaframe.session import scratch_path
 from climaframe.sources.files import stage_tables
@@ -36,12 +36,15 @@ def region_suggestions(raw_co2: DataFrame, raw_energy: DataFrame, region_map: Da
     countries = (TB.build_countries(raw_co2, raw_energy, region_map).join(open_codes, "iso_code", "left_semi")
                  .select("iso_code", F.col("nome").alias("pais"), normal_name("nome").alias("name")))
     listed = (region_map.where(F.col("region_code").isNotNull())
-              .select(F.col("country_name").alias("similar_name"), F.col("region_code").alias("regiao_code"),
-                      normal_name("country_name").alias("other")).distinct())
-    similar = similar_names(countries, listed.select(F.col("other").alias("name")), least_similarity)
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "similar_name", "regiao_code", "similarity")).alias("best")
-    return (countries.join(similar, "name").join(listed, "other").groupBy("iso_code", "pais").agg(best)
-            .select("iso_code", "pais", "best.similar_name", "best.regiao_code", "best.similarity"))
+              .groupBy(normal_name("country_name").alias("name"))
+              .agg(F.min(F.struct(F.col("country_name").alias("similar_name"), F.col("region_code").alias("regiao_code"))).alias("first"))
+              .select("name", "first.*"))
+    # Numbers in the order in which listed names win ties. They are stored, since another run may number differently.
+    places = stage_tables({"places": listed.orderBy("similar_name", "regiao_code").withColumn("place", F.monotonically_increasing_id())},
+                          scratch_path(region_map.sparkSession, "listed-names"))["places"]
+    similar = most_similar_names(countries, places, least_similarity)
+    return (countries.join(similar, "name").join(places.drop("name"), "place")
+            .select("iso_code", "pais", "similar_name", "regiao_code", "similarity"))
 
 
 def panel_repeated_rows(raw: DataFrame) -> DataFrame:

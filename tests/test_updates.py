@@ -12,7 +12,7 @@ from conftest import RELEASE_1, RELEASE_2, collect_set, explain_text, make_co2
 from pyspark.sql import functions as F
 
 from climaframe import schema as S
-from climaframe.operators.similarity import similar_names
+from climaframe.operators.similarity import most_similar_names, similar_names
 from climaframe.plans import document_updates as U
 from climaframe.plans import quarantine as Q
 from climaframe.plans import warehouse as W
@@ -236,6 +236,13 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark, least):
     assert collect_set(similar_names(*frames, least)) == {p for p in expected if p[2] >= least}
 
 
+def test_the_most_similar_name_is_found_without_sorting_pairs(spark):
+    left = spark.createDataFrame([("guinea",), ("abcd",), ("xyz",)], "name string")
+    right = spark.createDataFrame([("new guinea", 3), ("the guinea", 2), ("niger", 1), ("abce", 9), ("abcf", 8)], "name string, place long")
+    assert collect_set(most_similar_names(left, right, 0.3)) == {("guinea", 2, 0.5), ("abcd", 8, 1 / 3)}
+    assert "SortAggregate" not in explain_text(similar_names(left, right, 0.3))
+
+
 def test_temperature_change_values(spark):
     from climaframe.plans.tables import build_temperature_change
 

@@ -7,6 +7,10 @@ takes its facts along, and what is published passes every check.
 
 The keys that break a constraint are gathered first, in aggregates that combine before they shuffle.
 They are few as a rule, so Spark broadcasts them to the rows by their measured size; if not, it merges.
+
+Some tables have several rows for a country and year, one for each source. These lie together in the
+files, so one small summary for each country and year is shuffled first, and rows only where it
+leaves a doubt.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ from climaframe.sources.snapshots import publish_snapshot, read_snapshot
 LOAD_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                             *[T.StructField(name, T.LongType()) for name in ("built", "published", "quarantined")]])
 
+COUNTRY_YEAR = ("iso_code", "ano")
+# The other derived tables are read straight from the current panels: they need no shuffle, and a copy would be larger.
+STAGED_TABLES = ("regiao", "paises", "demografia", "indicadores_economicos")
+
 
 def load_levels() -> list[list[S.Table]]:
     """The warehouse tables in groups: each group refers only to earlier ones."""
@@ -46,9 +54,35 @@ def _label(check: str, columns: tuple[str, ...]) -> str:
     return f"{check}({','.join(columns)})"
 
 
-def _broken_keys(table: S.Table, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """(label, key columns) of every repeated primary key and every reference without a published parent."""
-    repeated = duplicate_keys(rows, table.primary_key).select(
+def _id_columns(table: S.Table) -> list[str]:
+    """The key columns that tell rows of one country and year apart, all of them small numbers."""
+    return [c for c in table.primary_key if c not in COUNTRY_YEAR] if set(COUNTRY_YEAR) <= set(table.primary_key) else []
+
+
+def _in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows whose country and year are among ``groups``, a null equal to a null."""
+    named = groups.select(*[F.col(c).alias(f"_{c}") for c in COUNTRY_YEAR])
+    return rows.join(named, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in COUNTRY_YEAR]),
+                     "left_semi")
+
+
+def crowded_groups(table: S.Table, rows: DataFrame) -> DataFrame:
+    """Every country and year in which a primary key may be repeated.
+
+    Each row sets the bit of its ids. As many bits as rows mean that all keys differ; fewer may also come
+    from two ids that share a bit.
+    """
+    place = F.pmod(reduce(lambda a, b: a * 16 + b, [F.col(c).cast("long") for c in _id_columns(table)]), F.lit(64))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    return (rows.groupBy(*COUNTRY_YEAR).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n"))
+            .where(F.coalesce(F.bit_count("bits"), F.lit(0)) < F.col("n")).select(*COUNTRY_YEAR))
+
+
+def _broken_keys(table: S.Table, rows: DataFrame, parents: dict[str, DataFrame], crowded: DataFrame | None) -> DataFrame:
+    """(label, key columns) of every repeated primary key and every reference without a published parent.
+
+    Repeated keys are looked for in the groups of ``crowded``, if given."""
+    repeated = duplicate_keys(rows if crowded is None else _in_groups(rows, crowded), table.primary_key).select(
         F.lit(_label("primary_key", table.primary_key)).alias("label"), *table.primary_key)
     orphans = [orphan_keys(rows, fk.columns, parents[fk.parent], fk.parent_columns).select(
         F.lit(_label("foreign_key", fk.columns)).alias("label"), *fk.columns) for fk in table.foreign_keys]
@@ -80,14 +114,16 @@ def quarantine_load(built: dict[str, DataFrame], warehouse_dir: str) -> DataFram
 
     All tables of the version are switched to together, once complete. The other rows are stored
     beside it, see ``read_quarantine``. Returns table_name, built, published and quarantined (rows)
-    of every table. ``built`` is read several times, so it should be staged.
+    of every table. ``built`` is read several times, so what takes a shuffle to build should be staged.
     """
     spark, root = next(iter(built.values())).sparkSession, warehouse_dir.rstrip("/")
     version = f"versions/{uuid.uuid4().hex}"
     published: dict[str, DataFrame] = {}
     aside: dict[str, DataFrame] = {}
+    crowded = stage_tables({t.name: crowded_groups(t, built[t.name]) for t in S.WAREHOUSE_TABLES if _id_columns(t)},
+                           scratch_path(spark, "crowded-groups"))
     for level in load_levels():
-        keys = stage_tables({t.name: _broken_keys(t, built[t.name], published) for t in level},
+        keys = stage_tables({t.name: _broken_keys(t, built[t.name], published, crowded.get(t.name)) for t in level},
                             scratch_path(spark, "broken-keys"))
         marked = {t.name: mark_broken(t, built[t.name], keys[t.name]) for t in level}
         write_tables({n: df.where(F.size("broken") == 0).drop("broken") for n, df in marked.items()}, f"{root}/{version}")
@@ -108,21 +144,37 @@ def read_quarantine(spark: SparkSession, warehouse_dir: str, table: str) -> Data
     return read_stored(spark, f"{warehouse_dir.rstrip('/')}/{folder}/quarantine", table, schema)
 
 
+def changed_groups(table: S.Table, sides: DataFrame) -> DataFrame:
+    """Every country and year whose rows differ between two versions, told by ``_side``, -1 or 1.
+
+    Both versions' 64-bit row digests are added up in two halves, which cannot overflow.
+    """
+    # The hash skips nulls, so it also takes which columns are null.
+    digest = F.xxhash64(*table.column_names, *[F.col(c).isNull() for c in table.column_names])
+    halves = {"high": F.shiftright(digest, 32), "low": digest.bitwiseAND(F.lit(0xFFFFFFFF))}
+    return (sides.groupBy(*COUNTRY_YEAR).agg(*[F.sum(F.col("_side") * half).alias(n) for n, half in halves.items()])
+            .where((F.col("high") != 0) | (F.col("low") != 0)).select(*COUNTRY_YEAR))
+
+
 def version_changes(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
     """What a new version changed: each table's rows before and after, added and removed.
 
     Rows are equal when all columns are, a null equal to a null. Both versions are counted in one
-    aggregate for each table, without a join.
+    aggregate for each table; where a country and year has several rows, only of those that changed.
     """
+    sides = {name: old[name].withColumn("_side", F.lit(-1)).unionByName(new[name].withColumn("_side", F.lit(1)))
+             for name in S.LOAD_ORDER}
+    changed = stage_tables({t.name: changed_groups(t, sides[t.name]) for t in S.WAREHOUSE_TABLES if _id_columns(t)},
+                           scratch_path(next(iter(new.values())).sparkSession, "changed-groups"))
+    before, after = _count(old), _count(new)
     parts = []
-    for name in S.LOAD_ORDER:
-        columns = S.TABLES[name].column_names
-        sides = old[name].withColumn("_side", F.lit(-1)).unionByName(new[name].withColumn("_side", F.lit(1)))
-        rows = sides.groupBy(*columns).agg(F.count_if(F.col("_side") < 0).alias("a"), F.count_if(F.col("_side") > 0).alias("b"))
-        total = {"before": F.col("a"), "after": F.col("b"), "added": F.greatest(F.col("b") - F.col("a"), F.lit(0)),
-                 "removed": F.greatest(F.col("a") - F.col("b"), F.lit(0))}
+    for name, both in sides.items():
+        compared = _in_groups(both, changed[name]) if name in changed else both
+        rows = compared.groupBy(*S.TABLES[name].column_names).agg(F.sum("_side").alias("more"))
+        total = {"added": F.greatest(F.col("more"), F.lit(0)), "removed": F.greatest(-F.col("more"), F.lit(0))}
         parts.append(rows.agg(*[F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(c) for c, value in total.items()])
-                     .select(F.lit(name).alias("table_name"), *total))
+                     .select(F.lit(name).alias("table_name"), F.lit(before[name]).cast("long").alias("before"),
+                             F.lit(after[name]).cast("long").alias("after"), *total))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -134,7 +186,7 @@ def version_changes(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> Dat
 def load_warehouse(raw_co2: DataFrame, raw_energy: DataFrame, region_map: DataFrame, warehouse_dir: str) -> DataFrame:
     """Build the 13 tables from the raw inputs and publish their sound rows; see ``quarantine_load``."""
     staging = scratch_path(raw_co2.sparkSession, "quarantine-load")
-    return quarantine_load(materialize_warehouse(raw_co2, raw_energy, region_map, staging), warehouse_dir)
+    return quarantine_load(materialize_warehouse(raw_co2, raw_energy, region_map, staging, STAGED_TABLES), warehouse_dir)
 
 
 def warehouse_quarantine_load_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

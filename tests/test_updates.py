@@ -19,7 +19,7 @@ from climaframe.plans import warehouse as W
 from climaframe.plans.document_audit import document_differences
 from climaframe.plans.documents import documents_from_inputs
 from climaframe.plans.releases import merge_releases, read_panel, update_panel
-from climaframe.plans.validation import constraint_report
+from climaframe.plans.validation import build_warehouse_tables, constraint_report
 from climaframe.sources import snapshots
 from climaframe.sources.files import csv_faults, load_csv_checked, load_csv_typed, read_csv_by_name, read_warehouse, write_csv
 from climaframe.sources.panels import current_co2, read_input
@@ -69,6 +69,38 @@ def test_a_stopped_refresh_leaves_all_old_tables_readable(spark, scratch, small_
     assert len(snapshots.replaced_folders(spark, target, keep=1)) == 13
 
 
+def pollutant_facts(spark, rows):
+    return spark.createDataFrame([(iso, 1, source, 2000, value, total) for iso, source, value, total in rows],
+                                 S.TABLES["emissao_poluentes"].spark_schema)
+
+
+def test_only_country_years_in_doubt_are_looked_at_row_by_row(spark, small_inputs):
+    table = S.TABLES["emissao_poluentes"]
+    old = pollutant_facts(spark, [("AAA", 1, 1.0, None), ("AAA", 2, 2.0, 2.0), ("BBB", 1, 1.0, None), ("BBB", 2, 2.0, 2.0),
+                                  (None, 1, 1.0, 1.0), ("CCC", 1, 1.0, 1.0), ("CCC", 1, 1.0, 1.0)])
+    # BBB's value moves to the other column; CCC has one of two equal rows less; a null country gets a repeated key.
+    new = pollutant_facts(spark, [("AAA", 2, 2.0, 2.0), ("AAA", 1, 1.0, None), ("BBB", 1, None, 1.0), ("BBB", 2, 2.0, 2.0),
+                                  (None, 1, 1.0, 1.0), (None, 1, 3.0, 1.0), ("CCC", 1, 1.0, 1.0)])
+    sides = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    assert {r.iso_code for r in Q.changed_groups(table, sides).collect()} == {"BBB", "CCC", None}
+    assert {r.iso_code for r in Q.crowded_groups(table, old).collect()} == {"CCC"}
+    assert {r.iso_code for r in Q.crowded_groups(table, new).collect()} == {None}
+    built = build_warehouse_tables(*small_inputs)
+    changes = {r.table_name: tuple(r)[1:] for r in
+               Q.version_changes(built | {table.name: old}, built | {table.name: new}).collect()}
+    assert changes.pop(table.name) == (7, 7, 2, 2)
+    assert all(before == after and not added + removed for before, after, added, removed in changes.values())
+
+
+def test_repeated_fact_keys_are_quarantined(spark, scratch, small_inputs):
+    built = W.materialize_warehouse(*small_inputs, f"{scratch}/staging")
+    facts = built["emissao_poluentes"]
+    one = facts.orderBy("iso_code", "ano", "fonte_poluente_id").limit(1)
+    built["emissao_poluentes"] = facts.unionByName(one.withColumn("emissao", F.lit(-1.0)))
+    report = {r.table_name: tuple(r)[1:] for r in Q.quarantine_load(built, f"{scratch}/w").collect()}
+    assert report["emissao_poluentes"] == (facts.count() + 1, facts.count() - 1, 2)
+
+
 def test_updates_rewrite_only_touched_buckets(spark, data_root, scratch):
     panel = read_input(spark, os.path.join(data_root, "odd"), "co2_panel")
     first, second, third = panel.randomSplit([0.4, 0.3, 0.3], seed=5)
